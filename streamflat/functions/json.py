@@ -75,6 +75,14 @@ def integer_field(doc: Column, *keys: str) -> Column:
     return F.when(json_kind(value) == "BIGINT", value.cast("bigint"))
 
 
+def number_field(doc: Column, *keys: str, target: str = "bigint") -> Column:
+    """A field's value when it is a JSON number, cast to `target`, else null."""
+    value = field(doc, *keys)
+    kind = json_kind(value)
+    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(is_number, value.try_cast(target))
+
+
 def epoch_millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null outside the years 0001 to 9999."""
     in_range = millis.between(-62135596800000, 253402300799999)
