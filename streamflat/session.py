@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/streamflat/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def case_sensitive(spark: SparkSession):
+    """Resolve names with exact case while plans are built inside the block.
+
+    Payload schemas inferred from data can hold keys that differ only in
+    case (`eventType`, `EventType`); they are distinct fields and must not be
+    reported as ambiguous."""
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield spark
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
