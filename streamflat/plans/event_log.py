@@ -98,3 +98,54 @@ def event_log_stream_progress(spark: SparkSession, base: str) -> DataFrame:
         F.sum("num_input_rows").alias("num_input_rows"),
         F.max("progress_ts").alias("progress_ts"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Independent DuckDB statements over the event-log view; the tests compare them.
+
+EVENT_LOG_APP_SUMMARY_SQL = r"""
+WITH l AS (
+  SELECT app_id, line,
+    CASE WHEN json_valid(trim(line)) AND left(trim(line), 1) = '{' AND json_type(trim(line), '$.Event') = 'VARCHAR'
+         THEN json_extract_string(trim(line), '$.Event') END AS event,
+    trim(line) AS txt
+  FROM spark_event_lines
+)
+SELECT app_id, count(*) AS lines, count(*) FILTER (WHERE event IS NULL) AS bad_lines,
+  count(*) FILTER (WHERE event = 'SparkListenerStageCompleted') AS completed_stages,
+  count(*) FILTER (WHERE event = 'SparkListenerExecutorAdded') AS executors_added,
+  count(*) FILTER (WHERE event = 'SparkListenerExecutorRemoved') AS executors_removed,
+  count(*) FILTER (WHERE event = 'SparkListenerTaskEnd'
+    AND json_extract_string(txt, '$."Task End Reason".Reason') IS NOT DISTINCT FROM 'Success'
+    AND json_type(txt, '$."Task End Reason".Reason') = 'VARCHAR') AS tasks_ok,
+  count(*) FILTER (WHERE event = 'SparkListenerTaskEnd' AND NOT (
+    coalesce(json_type(txt, '$."Task End Reason".Reason') = 'VARCHAR'
+      AND json_extract_string(txt, '$."Task End Reason".Reason') = 'Success', false))) AS tasks_failed,
+  coalesce(bool_or(event = 'SparkListenerApplicationEnd'), false) AS ended
+FROM l GROUP BY app_id
+"""
+
+EVENT_LOG_TASK_TOTALS_PER_MINUTE_SQL = r"""
+WITH l AS (
+  SELECT app_id, trim(line) AS txt FROM spark_event_lines
+  WHERE json_valid(trim(line)) AND left(trim(line), 1) = '{'
+),
+t AS (
+  SELECT app_id,
+    TRY_CAST(json_extract(txt, '$."Task Info"."Finish Time"') AS BIGINT) AS finish_ms,
+    TRY_CAST(json_extract(txt, '$."Task Metrics"."Input Metrics"."Bytes Read"') AS BIGINT) AS bytes_read,
+    TRY_CAST(json_extract(txt, '$."Task Metrics"."Input Metrics"."Records Read"') AS BIGINT) AS records_read,
+    TRY_CAST(json_extract(txt, '$."Task Metrics"."Output Metrics"."Bytes Written"') AS BIGINT) AS bytes_written,
+    TRY_CAST(json_extract(txt, '$."Task Metrics"."Output Metrics"."Records Written"') AS BIGINT) AS records_written,
+    TRY_CAST(json_extract(txt, '$."Task Metrics"."Executor CPU Time"') AS BIGINT) AS cpu_time_ns,
+    TRY_CAST(json_extract(txt, '$."Task Executor Metrics".JVMHeapMemory') AS BIGINT) AS heap
+  FROM l
+  WHERE json_extract_string(txt, '$.Event') = 'SparkListenerTaskEnd' AND json_type(txt, '$.Event') = 'VARCHAR'
+    AND json_type(txt, '$."Task Metrics"') = 'OBJECT'
+)
+SELECT app_id, epoch_ms(finish_ms // 60000 * 60000) AS window_start, count(*) AS tasks,
+  CAST(sum(bytes_read) AS BIGINT) AS bytes_read, CAST(sum(records_read) AS BIGINT) AS records_read,
+  CAST(sum(bytes_written) AS BIGINT) AS bytes_written, CAST(sum(records_written) AS BIGINT) AS records_written,
+  CAST(sum(cpu_time_ns) AS BIGINT) AS cpu_time_ns, max(heap) AS max_heap_bytes
+FROM t WHERE finish_ms IS NOT NULL GROUP BY ALL
+"""

@@ -91,3 +91,27 @@ def run_argument_audit(spark: SparkSession, base: str) -> DataFrame:
         (F.size(F.array_distinct(folded)) < F.size(F.array_distinct(items))).alias("case_variants"),
         (F.size(nonempty) == 0).alias("empty_list"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Independent DuckDB statement of run_restart_chains; the tests compare them.
+
+RUN_RESTART_CHAINS_SQL = r"""
+WITH RECURSIVE runs AS (SELECT DISTINCT ON (job_run_id) * FROM job_runs),
+parent AS (
+  SELECT r.job_run_id, p.job_run_id AS parent_id FROM runs r LEFT JOIN runs p ON r.previous_run_id = p.job_run_id
+),
+walk(job_run_id, root_id, depth) AS (
+  SELECT job_run_id, job_run_id, 1 FROM parent WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.job_run_id, w.root_id, w.depth + 1 FROM parent c JOIN walk w ON c.parent_id = w.job_run_id
+),
+chains AS (
+  SELECT w.root_id, count(*) AS chain_runs,
+    CAST(coalesce(sum(CASE WHEN r.completed_on IS NOT NULL
+      THEN (epoch_us(r.completed_on) - epoch_us(r.started_on)) // 1000000 END), 0) AS BIGINT) AS chain_seconds
+  FROM walk w JOIN runs r USING (job_run_id) GROUP BY w.root_id
+)
+SELECT w.job_run_id, w.root_id AS root_run_id, CAST(w.depth AS INTEGER) AS position, c.chain_runs, c.chain_seconds
+FROM walk w JOIN chains c USING (root_id)
+"""

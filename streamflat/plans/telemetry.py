@@ -426,3 +426,134 @@ def relationalize_arrays(spark: SparkSession, base: str, key: str = "tags") -> D
         .otherwise(F.to_json(F.col("_v")))
     )
     return exploded.select("seq_no", F.col("idx").cast("int").alias("idx"), val.alias("val")).distinct()
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Independent statements of what several jobs above return, in DuckDB SQL over
+# the tables registered as views under their names; the tests compare them.
+
+STREAM_RECORDS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM telemetry_records),
+t AS (SELECT *, trim(payload, ' ' || chr(9) || chr(10) || chr(13)) AS txt FROM r),
+v AS (SELECT *, json_valid(txt) AS ok FROM t),
+d AS (SELECT seq_no, stream_name, shard_id, partition_key, arrival_ts, payload, txt
+      FROM v WHERE ok AND left(txt, 1) = '{'),
+f AS (
+  SELECT *,
+    CASE WHEN json_type(txt, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(txt, '$.timestamp') AS BIGINT) END AS event_ms,
+    CASE WHEN json_type(txt, '$.udid') = 'VARCHAR' AND json_extract_string(txt, '$.udid') <> ''
+         THEN json_extract_string(txt, '$.udid') END AS udid,
+    CASE WHEN json_type(txt, '$.eventId') = 'VARCHAR' THEN json_extract_string(txt, '$.eventId') END AS eventid,
+    CASE WHEN json_type(txt, '$.eventType') = 'VARCHAR' THEN json_extract_string(txt, '$.eventType') END AS eventtype,
+    CASE WHEN json_type(txt, '$.firmware') = 'VARCHAR' THEN json_extract_string(txt, '$.firmware') END AS firmware,
+    CASE WHEN json_type(txt, '$.sequenceId') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(txt, '$.sequenceId'), '[0-9]+')
+         THEN TRY_CAST(json_extract_string(txt, '$.sequenceId') AS BIGINT) END AS sequence_no,
+    epoch_ms(arrival_ts) AS arrival_ms
+  FROM d
+)
+"""
+
+DISTINCT_DEVICES_PER_HOUR_SQL = STREAM_RECORDS_SQL + r"""
+SELECT stream_name, epoch_ms(event_ms // 3600000 * 3600000) AS window_start,
+       count(DISTINCT udid) AS devices, count(*) AS records
+FROM f WHERE udid IS NOT NULL AND event_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+DEVICE_FIRMWARE_HISTORY_SQL = STREAM_RECORDS_SQL + r"""
+SELECT udid, firmware, epoch_ms(min(event_ms)) AS first_seen, epoch_ms(max(event_ms)) AS last_seen, count(*) AS records
+FROM f WHERE udid IS NOT NULL AND firmware IS NOT NULL AND event_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+SEQUENCE_GAPS_PER_DEVICE_SQL = STREAM_RECORDS_SQL + r"""
+SELECT udid, min(sequence_no) AS min_seq, max(sequence_no) AS max_seq,
+       count(DISTINCT sequence_no) AS distinct_seq,
+       max(sequence_no) - min(sequence_no) + 1 - count(DISTINCT sequence_no) AS missing
+FROM f WHERE udid IS NOT NULL AND sequence_no IS NOT NULL
+GROUP BY ALL
+"""
+
+END_TO_END_LATENCY_PER_MINUTE_SQL = STREAM_RECORDS_SQL + r"""
+SELECT stream_name, epoch_ms(arrival_ms // 60000 * 60000) AS window_start, count(*) AS records,
+       max(arrival_ms - event_ms) AS max_lag_ms, avg(arrival_ms - event_ms) AS avg_lag_ms
+FROM f WHERE event_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+LATE_AND_EARLY_RECORDS_SQL = STREAM_RECORDS_SQL + r"""
+SELECT seq_no, udid_any AS udid, epoch_ms(event_ms) AS event_ts, arrival_ts,
+       arrival_ms - event_ms AS delay_ms,
+       CASE WHEN arrival_ms - event_ms > 600000 THEN 'late' ELSE 'early' END AS kind
+FROM (SELECT *, CASE WHEN json_type(txt, '$.udid') = 'VARCHAR' THEN json_extract_string(txt, '$.udid') END AS udid_any FROM f)
+WHERE event_ms IS NOT NULL AND (arrival_ms - event_ms > 600000 OR arrival_ms - event_ms < -60000)
+"""
+
+EVENT_TYPE_COUNTS_PER_MINUTE_SQL = STREAM_RECORDS_SQL + r"""
+SELECT epoch_ms(event_ms // 60000 * 60000) AS window_start, eventtype, count(*) AS records
+FROM f WHERE event_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+ERROR_RATE_BY_FIRMWARE_SQL = STREAM_RECORDS_SQL + r"""
+SELECT firmware, CAST(epoch_ms(event_ms) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE eventtype = 'error') AS errors,
+       (count(*) FILTER (WHERE eventtype = 'error')) / count(*) AS error_share
+FROM f WHERE event_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+DEDUPE_EVENTS_BY_EVENT_ID_SQL = STREAM_RECORDS_SQL + r"""
+SELECT eventid, min(seq_no) AS seq_no, count(*) AS copies
+FROM f WHERE eventid IS NOT NULL
+GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = STREAM_RECORDS_SQL + r"""
+SELECT eventid, count(*) AS copies, count(DISTINCT payload) AS bodies,
+       min(seq_no) AS first_seq, max(seq_no) AS last_seq,
+       max(arrival_ms) - min(arrival_ms) AS spread_ms
+FROM f WHERE eventid IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+SHARD_LOAD_PER_MINUTE_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM telemetry_records),
+g AS (
+  SELECT stream_name, shard_id, epoch_ms(epoch_ms(arrival_ts) // 60000 * 60000) AS window_start,
+         count(*) AS records, CAST(sum(octet_length(encode(payload))) AS BIGINT) AS bytes
+  FROM r GROUP BY ALL
+)
+SELECT *, records / sum(records) OVER (PARTITION BY stream_name, window_start) AS share FROM g
+"""
+
+HOT_PARTITION_KEYS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM telemetry_records),
+c AS (SELECT stream_name, partition_key, count(*) AS records FROM r GROUP BY ALL),
+k AS (
+  SELECT *, records / sum(records) OVER (PARTITION BY stream_name) AS share,
+         CAST(row_number() OVER (PARTITION BY stream_name ORDER BY records DESC, partition_key ASC) AS INTEGER) AS rank
+  FROM c
+)
+SELECT stream_name, partition_key, records, share, rank FROM k WHERE rank <= 10
+"""
+
+PREVIEW_ROWS_SQL = r"""
+SELECT DISTINCT seq_no, arrival_ts, payload FROM telemetry_records
+ORDER BY arrival_ts, seq_no LIMIT 3
+"""
+
+RECORDS_SEEN_BY_RUN_SQL = r"""
+WITH runs AS (
+  SELECT j.job_run_id, json_extract_string(j.arguments, '$."--STREAM_NAME"') AS stream,
+         CASE WHEN p.job_run_id IS NULL THEN j.started_on ELSE p.completed_on END AS w_from,
+         j.completed_on AS w_to
+  FROM job_runs j LEFT JOIN job_runs p ON j.previous_run_id = p.job_run_id
+),
+r AS (SELECT DISTINCT seq_no, stream_name, arrival_ts FROM telemetry_records)
+SELECT runs.job_run_id, r.seq_no
+FROM runs JOIN r ON r.stream_name = runs.stream AND r.arrival_ts >= runs.w_from
+ AND (runs.w_to IS NULL OR r.arrival_ts < runs.w_to)
+"""
