@@ -89,23 +89,57 @@ def decoded_leaf_columns(
     schema has the same shape and gives the column names.  A string leaf whose
     JSON value is an object or an array does not fit its type and is null;
     the (rare) check reads the already parsed VARIANT `doc`.
+
+    The columns repeat one `from_json` per leaf; prefer `decode_flat`, which
+    parses each payload once.
     """
-    decoded = json_decode(payload, wire_schema)
+    return _leaf_columns(json_decode(payload, wire_schema), doc, wire_schema, output_schema)
+
+
+def _leaf_columns(decoded: Column, doc: Column, wire_schema: T.StructType, output_schema: T.StructType) -> list[Column]:
     wire_leaves = leaves(wire_schema)
     out_leaves = leaves(output_schema)
     columns = []
     for wire, out in zip(wire_leaves, out_leaves):
         value = leaf_column(decoded, wire)
         if isinstance(wire.data_type, T.StringType):
-            kind = J.json_kind(J.field(doc, *wire.keys))
-            nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-            looks_nested = value.startswith("{") | value.startswith("[")
-            value = F.when(looks_nested & F.coalesce(nested, F.lit(False)), F.lit(None)).otherwise(value)
+            # The VARIANT type is looked up once, and only for values that
+            # start like an object or array, so common-subexpression
+            # elimination cannot hoist it into every row.
+            looks_nested = F.substring(value, 1, 1).isin("{", "[")
+            nested = J.json_kind(J.field(doc, *wire.keys)).rlike("^(OBJECT|ARRAY)")
+            value = F.when(looks_nested, F.when(~F.coalesce(nested, F.lit(False)), value)).otherwise(value)
         columns.append(value.alias(out.path))
     check_collisions([leaf.path for leaf in out_leaves])
     return columns
 
 
+def decode_flat(
+    df: DataFrame,
+    wire_schema: T.StructType,
+    output_schema: T.StructType,
+    carry: tuple[str, ...] = ("seq_no",),
+    payload: str = "payload",
+    keep_doc: bool = False,
+) -> DataFrame:
+    """Decodable payloads of `df` as flat typed rows: `carry` columns, then one
+    column per declared leaf (see decoded_leaf_columns).
+
+    Each payload is parsed twice in one projection: once into a VARIANT (the
+    strict one-object check) and once by `from_json` into the declared struct;
+    leaves are then read from the struct, so no parse repeats per leaf.
+    With `keep_doc` the parsed VARIANT stays as column `doc`.
+    """
+    doc = J.parse_document(F.col(payload))
+    parsed = df.select(
+        *carry,
+        doc.alias("_doc"),
+        F.when(doc.isNotNull(), json_decode(F.col(payload), wire_schema)).alias("_rec"),
+    ).where(F.col("_doc").isNotNull())
+    kept = [F.col("_doc").alias("doc")] if keep_doc else []
+    return parsed.select(*carry, *kept, *_leaf_columns(F.col("_rec"), F.col("_doc"), wire_schema, output_schema))
+
+
 def relationalize(
     df: DataFrame,
     key: str,

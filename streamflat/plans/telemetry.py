@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamflat.functions import json as J
-from streamflat.functions.schema import TELEMETRY_TABLE, leaves
-from streamflat.operators.nested import decoded_leaf_columns
+from streamflat.operators.nested import decode_flat, quote_name
 from streamflat.operators.ranking import top_k_per_group
 from streamflat.operators.records import arrival_millis, typed_records
 from streamflat.operators.sessions import sessionize
@@ -128,21 +127,20 @@ def device_latest_attributes(spark: SparkSession, base: str) -> DataFrame:
 def typed_attribute_records(spark: SparkSession, raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records with device, event time and the attributes kept per device."""
     wire, out = telemetry_schemas(spark, catalog)
-    doc = J.parse_document(F.col("payload"))
-    with_doc = raw.select("seq_no", "payload", doc.alias("doc")).where(F.col("doc").isNotNull())
-    wanted = {"firmware": "firmware", "osversion": "osversion", "devicemodel": "devicemodel", "appdata.version": "app_version"}
-    leaf_cols = decoded_leaf_columns(F.col("payload"), F.col("doc"), wire, out)
-    picked = [c for c, leaf in zip(leaf_cols, leaves(out)) if leaf.path in wanted]
-    names = [wanted[leaf.path] for leaf in leaves(out) if leaf.path in wanted]
-    typed = with_doc.select(
+    flat = decode_flat(raw, wire, out, keep_doc=True)
+    typed = flat.select(
         "seq_no",
         J.nonempty_string_field(F.col("doc"), "udid").alias("udid"),
         J.integer_field(F.col("doc"), "timestamp").alias("event_ms"),
-        *[c.alias(n) for c, n in zip(picked, names)],
+        *[F.col(quote_name(path)).alias(name) for path, name in ATTRIBUTE_LEAVES.items()],
     )
     return typed.where(F.col("udid").isNotNull() & F.col("event_ms").isNotNull())
 
 
+# Flat columns kept as a device's attributes, and their output names.
+ATTRIBUTE_LEAVES = {"firmware": "firmware", "osversion": "osversion", "devicemodel": "devicemodel", "appdata.version": "app_version"}
+
+
 def latest_attributes(typed: DataFrame) -> DataFrame:
     """Reduce attribute records to one row per device (works on any batch)."""
     latest = typed.groupBy("udid").agg(
@@ -267,14 +265,11 @@ def top_error_codes_by_model(spark: SparkSession, base: str, k: int = 3) -> Data
     catalog = read_table(spark, base, CATALOG_COLUMNS)
     wire, out = telemetry_schemas(spark, catalog)
     raw = read_table(spark, base, TELEMETRY_RECORDS)
-    doc = J.parse_document(F.col("payload"))
-    with_doc = raw.select("seq_no", "payload", doc.alias("doc")).where(F.col("doc").isNotNull())
-    cols = {leaf.path: c for c, leaf in zip(decoded_leaf_columns(F.col("payload"), F.col("doc"), wire, out), leaves(out))}
-    typed = with_doc.select(
+    typed = decode_flat(raw, wire, out).select(
         "seq_no",
-        cols["devicemodel"].alias("devicemodel"),
-        cols["eventtype"].alias("eventtype"),
-        cols["event.errorCode"].alias("errorcode"),
+        "devicemodel",
+        "eventtype",
+        F.col("`event.errorCode`").alias("errorcode"),
     ).distinct()
     errors = typed.where((F.col("eventtype") == "error") & F.col("errorcode").isNotNull())
     counts = errors.groupBy("devicemodel", "errorcode").agg(F.count(F.lit(1)).alias("records"))

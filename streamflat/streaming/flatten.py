@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamflat.functions import json as J
-from streamflat.operators.nested import decoded_leaf_columns
+from streamflat.operators.nested import decode_flat
 
 # How long a re-delivered copy of a record may trail the original, in
 # arrival time, and still be recognised as a copy.
@@ -41,10 +40,7 @@ def flatten_records(
 
     Works on batch and streaming frames alike.
     """
-    doc = J.parse_document(F.col("payload"))
-    with_doc = records.select(*carry, "payload", doc.alias("doc")).where(F.col("doc").isNotNull())
-    leaves = decoded_leaf_columns(F.col("payload"), F.col("doc"), wire_schema, output_schema)
-    return with_doc.select(*carry, *leaves)
+    return decode_flat(records, wire_schema, output_schema, carry=carry)
 
 
 def flat_schema(output_schema: T.StructType, carry: T.StructType) -> T.StructType:

@@ -111,19 +111,15 @@ def device_attribute_changes(records: DataFrame, wire: T.StructType, out: T.Stru
     """Per device, the attributes of its latest record (greatest event time,
     then seq_no).  Taking the maximum means an older record arriving late
     never overwrites a newer one."""
-    from streamflat.operators.nested import decoded_leaf_columns
+    from streamflat.operators.nested import decode_flat, quote_name
+    from streamflat.plans.telemetry import ATTRIBUTE_LEAVES
 
-    wanted = {"firmware": "firmware", "osversion": "osversion", "devicemodel": "devicemodel", "appdata.version": "app_version"}
-    deduped = drop_redeliveries(records)
-    doc = J.parse_document(F.col("payload"))
-    with_doc = deduped.select("seq_no", "payload", doc.alias("doc")).where(F.col("doc").isNotNull())
-    leaf_cols = decoded_leaf_columns(F.col("payload"), F.col("doc"), wire, out)
-    picked = [c.alias(wanted[leaf.path]) for c, leaf in zip(leaf_cols, leaves(out)) if leaf.path in wanted]
-    typed = with_doc.select(
+    flat = decode_flat(drop_redeliveries(records), wire, out, keep_doc=True)
+    typed = flat.select(
         "seq_no",
         J.nonempty_string_field(F.col("doc"), "udid").alias("udid"),
         J.integer_field(F.col("doc"), "timestamp").alias("event_ms"),
-        *picked,
+        *[F.col(quote_name(path)).alias(name) for path, name in ATTRIBUTE_LEAVES.items()],
     ).where(F.col("udid").isNotNull() & F.col("event_ms").isNotNull())
     latest = typed.groupBy("udid").agg(
         F.max(F.struct("event_ms", "seq_no", "firmware", "osversion", "devicemodel", "app_version")).alias("_l")
