@@ -21,16 +21,22 @@ def trimmed(payload: Column) -> Column:
     return F.btrim(payload, F.lit(JSON_WHITESPACE))
 
 
-def parse_document(payload: Column) -> Column:
-    """VARIANT of a payload that is one JSON object, else null.
+def whole_value(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON value, else null.
 
-    `try_parse_json` stops after the first complete value, so the trimmed
-    text must also open with `{` and close with `}`.
-    """
+    `try_parse_json` stops after the first complete value and ignores what
+    follows, so the text is parsed as the content of an array: `[text]` is
+    valid with exactly one element only when the text is one whole value
+    (`{..}{..}`, `{..},{..}` and `{..} x` all fail)."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def parse_document(payload: Column) -> Column:
+    """VARIANT of a payload that is one JSON object, else null."""
     text = trimmed(payload)
-    return F.when(
-        text.startswith("{") & text.endswith("}"), F.try_parse_json(text)
-    )
+    return F.when(text.startswith("{") & text.endswith("}"), whole_value(text))
 
 
 def json_kind(value: Column) -> Column:
@@ -98,13 +104,9 @@ def malformed_reason(payload: Column) -> Column:
     """Why a payload is not one JSON object: 'empty' (nothing but white space),
     'not_object' (valid JSON of another kind) or 'not_json'; null when decodable."""
     text = trimmed(payload)
-    value = F.try_parse_json(text)
+    value = whole_value(text)
     is_object = text.startswith("{") & text.endswith("}") & value.isNotNull()
-    other_whole_value = value.isNotNull() & (
-        (text.startswith("[") & text.endswith("]"))
-        | (text.startswith('"') & text.endswith('"'))
-        | text.rlike(SCALAR_LITERAL)
-    )
+    other_whole_value = value.isNotNull()
     return (
         F.when(payload.isNull() | (text == ""), F.lit("empty"))
         .when(is_object, F.lit(None).cast("string"))
@@ -112,6 +114,3 @@ def malformed_reason(payload: Column) -> Column:
         .otherwise(F.lit("not_json"))
     )
 
-
-# One complete JSON number, true, false or null (RFC 8259 grammar).
-SCALAR_LITERAL = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
