@@ -72,18 +72,23 @@ def arrival_millis(arrival_ts: Column) -> Column:
     return J.timestamp_to_epoch_millis(arrival_ts)
 
 
-def typed_records(records: DataFrame, *fields: str) -> DataFrame:
+def typed_records(
+    records: DataFrame,
+    *fields: str,
+    keep: tuple[str, ...] = ("seq_no", "stream_name", "arrival_ts"),
+) -> DataFrame:
     """Stream records with the requested typed payload fields.
 
-    `fields` names entries of FIELD_EXTRACTORS; the record's own columns are
-    kept.  Payloads that are not one JSON object yield nulls, and the column
-    `decodable` says whether the payload was one.
+    `fields` names entries of FIELD_EXTRACTORS; of the record's own columns
+    only `keep` stay (seq_no always), so the scan reads just those and the
+    payload.  Payloads that are not one JSON object yield nulls, and the
+    column `decodable` says whether the payload was one.
     """
+    kept = ["seq_no"] + [c for c in keep if c != "seq_no"]
     doc = J.parse_document(F.col("payload"))
-    base = [c for c in RECORD_COLUMNS if c in records.columns and c != "payload"]
-    projected = records.select(*base, "payload", doc.alias("doc"))
+    projected = records.select(*kept, doc.alias("doc"))
     extra = [FIELD_EXTRACTORS[name](F.col("doc")).alias(name) for name in fields]
-    typed = projected.select(*base, F.col("doc").isNotNull().alias("decodable"), *extra)
+    typed = projected.select(*kept, F.col("doc").isNotNull().alias("decodable"), *extra)
     return stream_records(typed)
 
 
