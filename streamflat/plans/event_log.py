@@ -149,3 +149,21 @@ SELECT app_id, epoch_ms(finish_ms // 60000 * 60000) AS window_start, count(*) AS
   CAST(sum(cpu_time_ns) AS BIGINT) AS cpu_time_ns, max(heap) AS max_heap_bytes
 FROM t WHERE finish_ms IS NOT NULL GROUP BY ALL
 """
+
+EVENT_LOG_STREAM_PROGRESS_SQL = r"""
+WITH l AS (
+  SELECT app_id, trim(line) AS txt FROM spark_event_lines
+  WHERE json_valid(trim(line)) AND left(trim(line), 1) = '{'
+),
+p AS (
+  SELECT app_id,
+    TRY_CAST(json_extract(txt, '$.progress.batchId') AS BIGINT) AS batch_id,
+    TRY_CAST(json_extract(txt, '$.progress.numInputRows') AS BIGINT) AS num_input_rows,
+    TRY_CAST(json_extract_string(txt, '$.progress.timestamp') AS TIMESTAMPTZ) AS progress_ts
+  FROM l
+  WHERE json_type(txt, '$.Event') = 'VARCHAR' AND json_extract_string(txt, '$.Event') LIKE '%QueryProgressEvent'
+    AND json_type(txt, '$.progress') = 'OBJECT'
+)
+SELECT app_id, batch_id, CAST(sum(num_input_rows) AS BIGINT) AS num_input_rows, max(progress_ts) AS progress_ts
+FROM p WHERE batch_id IS NOT NULL GROUP BY ALL
+"""

@@ -182,7 +182,7 @@ def archive_hourly(records: DataFrame, output: str, checkpoint: str, trigger: di
         "seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts", "payload", doc.alias("_doc")
     ).where(F.col("_doc").isNotNull())
     when = F.coalesce(J.epoch_millis_to_timestamp(J.integer_field(F.col("_doc"), "timestamp")), F.col("arrival_ts"))
-    archived = decodable.drop("_doc").withColumn("_when", when).select(
+    archived = decodable.withColumn("_when", when).select(
         "seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts", "payload", *hourly_partition_columns("_when")
     )
     return stream_to_files(archived, "json", output, checkpoint, partition_by=("year", "month", "day", "hour"), trigger=trigger)
