@@ -9,7 +9,7 @@ integer, exactly as a JSON reader sees them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON's four white-space characters (RFC 8259, section 2).
@@ -39,6 +39,20 @@ def parse_document(payload: Column) -> Column:
     return F.when(text.startswith("{") & text.endswith("}"), whole_value(text))
 
 
+def parsed_once(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """`keep` columns plus the `parsed` columns, each computed once per row.
+
+    Parsing is the expensive step.  Filters on fields read from a parsed
+    column are pushed below a plain projection by rewriting the column into
+    its whole expression, once per reference, which would parse the payload
+    again for every field a filter mentions.  Producing the parsed columns
+    from a one-row generator keeps them as real columns that filters above
+    read instead.
+    """
+    bundle = F.inline(F.array(F.struct(*[col.alias(name) for name, col in parsed.items()])))
+    return df.select(*keep, bundle)
+
+
 def json_kind(value: Column) -> Column:
     """Schema text of a VARIANT value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN,
     VOID (JSON null), OBJECT<...> or ARRAY<...>; null when the value is absent."""

@@ -131,10 +131,10 @@ def decode_flat(
     With `keep_doc` the parsed VARIANT stays as column `doc`.
     """
     doc = J.parse_document(F.col(payload))
-    parsed = df.select(
-        *carry,
-        doc.alias("_doc"),
-        F.when(doc.isNotNull(), json_decode(F.col(payload), wire_schema)).alias("_rec"),
+    parsed = J.parsed_once(
+        df,
+        list(carry),
+        {"_doc": doc, "_rec": F.when(doc.isNotNull(), json_decode(F.col(payload), wire_schema))},
     ).where(F.col("_doc").isNotNull())
     kept = [F.col("_doc").alias("doc")] if keep_doc else []
     return parsed.select(*carry, *kept, *_leaf_columns(F.col("_rec"), F.col("_doc"), wire_schema, output_schema))

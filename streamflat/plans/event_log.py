@@ -22,8 +22,7 @@ def event_lines(spark: SparkSession, base: str) -> DataFrame:
     and its `event` name (null when the line is unreadable)."""
     prepare_session(spark)
     lines = read_table(spark, base, SPARK_EVENT_LINES)
-    doc = J.parse_document(F.col("line"))
-    parsed = lines.select("app_id", "line_id", doc.alias("doc"))
+    parsed = J.parsed_once(lines, ["app_id", "line_id"], {"doc": J.parse_document(F.col("line"))})
     return parsed.withColumn("event", J.string_field(F.col("doc"), "Event"))
 
 

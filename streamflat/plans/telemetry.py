@@ -249,10 +249,9 @@ def event_type_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Raw spellings of each event type and how many records use each."""
     prepare_session(spark)
     raw = read_table(spark, base, TELEMETRY_RECORDS)
-    doc = J.parse_document(F.col("payload"))
-    typed = raw.select("seq_no", J.trimmed(F.col("payload")).alias("_text"), doc.alias("_doc")).where(
-        F.col("_doc").isNotNull()
-    )
+    typed = J.parsed_once(
+        raw, ["seq_no", J.trimmed(F.col("payload")).alias("_text")], {"_doc": J.parse_document(F.col("payload"))}
+    ).where(F.col("_doc").isNotNull())
     typed = typed.select("seq_no", raw_event_type(F.col("_text")).alias("raw")).where(F.col("raw").isNotNull())
     typed = typed.distinct()
     normalized = F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", ""))
@@ -354,10 +353,13 @@ def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     record instead of its payload."""
     prepare_session(spark)
     raw = read_table(spark, base, TELEMETRY_RECORDS)
-    doc = J.parse_document(F.col("payload"))
-    typed = raw.select(
-        "seq_no", "arrival_ts", F.unhex(F.sha2(F.col("payload"), 256)).alias("_body"),
-        J.string_field(doc, "eventId").alias("eventid"),
+    parsed = J.parsed_once(
+        raw,
+        ["seq_no", "arrival_ts", F.unhex(F.sha2(F.col("payload"), 256)).alias("_body")],
+        {"_doc": J.parse_document(F.col("payload"))},
+    )
+    typed = parsed.select(
+        "seq_no", "arrival_ts", "_body", J.string_field(F.col("_doc"), "eventId").alias("eventid")
     ).where(F.col("eventid").isNotNull()).distinct()
     g = typed.groupBy("eventid").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -407,9 +409,9 @@ def relationalize_arrays(spark: SparkSession, base: str, key: str = "tags") -> D
     keyed by the parent's seq_no and the element's zero-based position."""
     prepare_session(spark)
     raw = read_table(spark, base, TELEMETRY_RECORDS)
-    doc = J.parse_document(F.col("payload"))
-    value = J.field(doc, key)
-    arrays = raw.select(
+    parsed = J.parsed_once(raw, ["seq_no"], {"_doc": J.parse_document(F.col("payload"))})
+    value = J.field(F.col("_doc"), key)
+    arrays = parsed.select(
         "seq_no",
         F.when(J.json_kind(value).startswith("ARRAY"), value.cast("array<variant>")).alias("_arr"),
     ).where(F.col("_arr").isNotNull())

@@ -33,10 +33,9 @@ def typed_stream(records: DataFrame, *fields: str, dedupe: bool = True) -> DataF
     """Re-deliveries removed (unless `dedupe` is False), then typed payload
     fields projected (see streamflat.operators.records); works on streaming
     and batch frames."""
-    doc = J.parse_document(F.col("payload"))
     base = [c for c in ("seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts") if c in records.columns]
     deduped = drop_redeliveries(records) if dedupe else records
-    with_doc = deduped.select(*base, doc.alias("doc"))
+    with_doc = J.parsed_once(deduped, base, {"doc": J.parse_document(F.col("payload"))})
     return with_doc.select(
         *base,
         F.col("doc").isNotNull().alias("decodable"),
@@ -176,10 +175,11 @@ def archive_hourly(records: DataFrame, output: str, checkpoint: str, trigger: di
 
     The hour comes from the record's event time, or its arrival time when it
     has none, never from the clock, so a replayed record lands in the same folder."""
-    doc = J.parse_document(F.col("payload"))
     deduped = drop_redeliveries(records)
-    decodable = deduped.select(
-        "seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts", "payload", doc.alias("_doc")
+    decodable = J.parsed_once(
+        deduped,
+        ["seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts", "payload"],
+        {"_doc": J.parse_document(F.col("payload"))},
     ).where(F.col("_doc").isNotNull())
     when = F.coalesce(J.epoch_millis_to_timestamp(J.integer_field(F.col("_doc"), "timestamp")), F.col("arrival_ts"))
     archived = decodable.withColumn("_when", when).select(
@@ -205,9 +205,10 @@ ARCHIVE_SCHEMA = T.StructType([
 def sink_by_event_type(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write decodable records to one folder per event type (as sent; a
     missing, empty or non-string type goes to the null partition)."""
-    doc = J.parse_document(F.col("payload"))
     deduped = drop_redeliveries(records)
-    decodable = deduped.select("seq_no", "arrival_ts", "payload", doc.alias("_doc")).where(F.col("_doc").isNotNull())
+    decodable = J.parsed_once(
+        deduped, ["seq_no", "arrival_ts", "payload"], {"_doc": J.parse_document(F.col("payload"))}
+    ).where(F.col("_doc").isNotNull())
     typed = decodable.select(
         "seq_no", "arrival_ts", "payload", J.nonempty_string_field(F.col("_doc"), "eventType").alias("eventtype")
     )
