@@ -16,6 +16,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON or log text that every job parses; parsing is
+# the expensive step, so it must run on all cores.
+PARSED_TABLES = (TELEMETRY_RECORDS, SPARK_EVENT_LINES, PRODUCER_LOGS)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch read of one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base, name))
+    """Batch read of one table; Catalyst prunes columns and pushes filters into
+    the scan.  Text-bearing tables are spread over all cores when the scan
+    itself yields fewer splits (see spread_small_input)."""
+    df = spark.read.parquet(table_path(base, name))
+    return spread_small_input(spark, df) if name in PARSED_TABLES else df
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin an input over the cluster's cores when it has fewer
+    partitions than cores.
+
+    A large input is already split by the file scan and passes unchanged.  A
+    small one, or one stored as a single row group or unsplittable file,
+    would otherwise parse every payload in one task.  Counting partitions
+    only plans the scan; no job runs.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
