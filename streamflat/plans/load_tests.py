@@ -271,3 +271,31 @@ def load_test_report(spark: SparkSession, base: str) -> DataFrame:
         "avg_driver_heap", "avg_driver_cpu", "tasks", "task_records_read", "task_records_written",
         "healthy", "sustained_rate", "first_unhealthy_rate",
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Independent DuckDB statements over the log and metric views; the tests compare them.
+
+RUN_LEDGER_SQL = r"""
+WITH f AS (SELECT host, replace(content, chr(13) || chr(10), chr(10)) AS txt FROM producer_logs),
+b AS (
+  SELECT host, unnest(regexp_extract_all(txt,
+    '(?m)^Status: [^\n]*\nArgs: [^\n]*\nStart Time: [^\n]*(?:\nEnd Time: [^\n]*)?')) AS blk
+  FROM f
+),
+p AS (
+  SELECT host,
+    regexp_extract(blk, '(?m)^Status: (\S*)', 1) AS status,
+    regexp_extract(blk, '(?m)^Args:\s+(\S+)\s+(\S+)\s+(\d+)\s+(\d+)', 1) AS stream,
+    regexp_extract(blk, '(?m)^Args:\s+(\S+)\s+(\S+)\s+(\d+)\s+(\d+)', 2) AS region,
+    TRY_CAST(regexp_extract(blk, '(?m)^Args:\s+(\S+)\s+(\S+)\s+(\d+)\s+(\d+)', 3) AS INTEGER) AS seconds,
+    TRY_CAST(regexp_extract(blk, '(?m)^Args:\s+(\S+)\s+(\S+)\s+(\d+)\s+(\d+)', 4) AS INTEGER) AS rate,
+    try_strptime(regexp_replace(regexp_replace(trim(regexp_extract(blk, '(?m)^Start Time: (.*)$', 1)), '\s+', ' ', 'g'),
+      '^[A-Za-z]{3} ', ''), '%b %d %H:%M:%S UTC %Y') AS start_ts,
+    try_strptime(regexp_replace(regexp_replace(trim(regexp_extract(blk, '(?m)^End Time: (.*)$', 1)), '\s+', ' ', 'g'),
+      '^[A-Za-z]{3} ', ''), '%b %d %H:%M:%S UTC %Y') AS end_ts
+  FROM b
+)
+SELECT DISTINCT ON (host, stream, start_ts) host, status, stream, region, seconds, rate, start_ts, end_ts
+FROM p WHERE stream <> ''
+"""

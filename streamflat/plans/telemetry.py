@@ -554,3 +554,46 @@ SELECT runs.job_run_id, r.seq_no
 FROM runs JOIN r ON r.stream_name = runs.stream AND r.arrival_ts >= runs.w_from
  AND (runs.w_to IS NULL OR r.arrival_ts < runs.w_to)
 """
+
+TOP_ERROR_CODES_BY_MODEL_SQL = STREAM_RECORDS_SQL + r"""
+, e AS (
+  SELECT seq_no,
+    CASE WHEN json_type(txt, '$.deviceModel') = 'VARCHAR' THEN json_extract_string(txt, '$.deviceModel')
+         WHEN json_type(txt, '$.deviceModel') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+         THEN json_extract(txt, '$.deviceModel')::VARCHAR END AS devicemodel,
+    CASE WHEN json_type(txt, '$.event') = 'OBJECT' AND json_type(txt, '$.event.errorCode') = 'VARCHAR'
+         THEN json_extract_string(txt, '$.event.errorCode')
+         WHEN json_type(txt, '$.event') = 'OBJECT' AND json_type(txt, '$.event.errorCode') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+         THEN json_extract(txt, '$.event.errorCode')::VARCHAR END AS errorcode
+  FROM f WHERE eventtype = 'error'
+),
+c AS (SELECT devicemodel, errorcode, count(*) AS records FROM e WHERE errorcode IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY devicemodel ORDER BY records DESC, errorcode ASC) AS INTEGER) AS rank FROM c)
+SELECT devicemodel, errorcode, records, rank FROM ranked WHERE rank <= 3
+"""
+
+EVENT_TYPE_SPELLING_VARIANTS_SQL = STREAM_RECORDS_SQL + r"""
+, k AS (
+  SELECT seq_no, txt, list_filter(json_keys(txt), lambda x: lower(x) = 'eventtype') AS keys FROM f
+),
+lastkey AS (
+  SELECT seq_no, keys[len(keys)] AS key, txt FROM k WHERE len(keys) > 0
+),
+spelled AS (
+  SELECT seq_no,
+    CASE WHEN json_type(txt, '$."' || key || '"') = 'VARCHAR' THEN json_extract_string(txt, '$."' || key || '"') END AS raw
+  FROM lastkey
+)
+SELECT lower(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AS normalized, raw, count(*) AS records
+FROM spelled WHERE raw IS NOT NULL GROUP BY ALL
+"""
+
+RELATIONALIZE_ARRAYS_SQL = STREAM_RECORDS_SQL + r"""
+, a AS (SELECT seq_no, json_extract(txt, '$.tags') AS tags FROM f WHERE json_type(txt, '$.tags') = 'ARRAY'),
+e AS (SELECT seq_no, tags, unnest(range(CAST(json_array_length(tags) AS BIGINT))) AS i FROM a)
+SELECT seq_no, CAST(i AS INTEGER) AS idx,
+  CASE WHEN json_type(tags, '$[' || i || ']') = 'VARCHAR' THEN json_extract_string(tags, '$[' || i || ']')
+       WHEN json_type(tags, '$[' || i || ']') = 'NULL' THEN NULL
+       ELSE json_extract(tags, '$[' || i || ']')::VARCHAR END AS val
+FROM e
+"""
