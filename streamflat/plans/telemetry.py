@@ -310,12 +310,34 @@ def hot_partition_keys(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 
 
 def preview_rows(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
-    """The first `n` stream records by arrival time, then seq_no, as received."""
+    """The first `n` stream records by arrival time, then seq_no, as received.
+
+    Each of the n steps is one global minimum of (arrival_ts, seq_no) above
+    the previous one: a map-side partial aggregate per task and no shuffle,
+    and the filter on arrival_ts lets the scan skip row groups.  Copies of a
+    record share its (arrival_ts, seq_no), so they never take a second place.
+    """
     prepare_session(spark)
     raw = read_table(spark, base, TELEMETRY_RECORDS)
-    first = raw.select("seq_no", "arrival_ts").distinct().orderBy("arrival_ts", "seq_no").limit(n)
-    picked = raw.join(F.broadcast(first), ["seq_no", "arrival_ts"]).select("seq_no", "arrival_ts", "payload")
-    return picked.dropDuplicates(["seq_no"])
+    keys = raw.select(F.unix_micros("arrival_ts").alias("us"), "seq_no")
+    picked: list[tuple[int, int]] = []
+    for _ in range(n):
+        rest = keys
+        if picked:
+            last_us, last_seq = picked[-1]
+            rest = keys.where(
+                (F.col("us") > F.lit(last_us)) | ((F.col("us") == F.lit(last_us)) & (F.col("seq_no") > F.lit(last_seq)))
+            )
+        first = rest.agg(F.min(F.struct("us", "seq_no")).alias("m")).first()["m"]
+        if first is None:
+            break
+        picked.append((first["us"], first["seq_no"]))
+    chosen = spark.createDataFrame(picked, "us long, seq_no long")
+    return (
+        raw.join(F.broadcast(chosen), (raw["seq_no"] == chosen["seq_no"]) & (F.unix_micros(raw["arrival_ts"]) == chosen["us"]))
+        .select(raw["seq_no"], raw["arrival_ts"], raw["payload"])
+        .dropDuplicates(["seq_no"])
+    )
 
 
 def quarantined_records(raw: DataFrame) -> DataFrame:

@@ -15,11 +15,22 @@ REQUIRED_SETTINGS = {
 }
 
 
+# Streaming state (re-delivery filters, keyed state) lives in RocksDB, which
+# keeps it on local disk instead of executor heap.  A restarted query keeps
+# the provider recorded in its checkpoint, so this only picks it for new ones.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the settings in REQUIRED_SETTINGS to the session and return it."""
+    """Apply the settings in REQUIRED_SETTINGS to the session, choose the
+    RocksDB state store unless another one was configured, and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(STATE_STORE_KEY, HEAP_STATE_STORE) == HEAP_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     return spark
 
 
