@@ -103,12 +103,12 @@ def _leaf_columns(decoded: Column, doc: Column, wire_schema: T.StructType, outpu
     for wire, out in zip(wire_leaves, out_leaves):
         value = leaf_column(decoded, wire)
         if isinstance(wire.data_type, T.StringType):
-            # The VARIANT type is looked up once, and only for values that
-            # start like an object or array, so common-subexpression
-            # elimination cannot hoist it into every row.
-            looks_nested = F.substring(value, 1, 1).isin("{", "[")
+            # Byte-prefix tests are cheap; the VARIANT type is looked up only
+            # when a value starts like an object or an array, and appears once
+            # so common-subexpression elimination cannot hoist it into every row.
+            looks_nested = value.startswith("{") | value.startswith("[")
             nested = J.json_kind(J.field(doc, *wire.keys)).rlike("^(OBJECT|ARRAY)")
-            value = F.when(looks_nested, F.when(~F.coalesce(nested, F.lit(False)), value)).otherwise(value)
+            value = F.when(looks_nested & nested, F.lit(None)).otherwise(value)
         columns.append(value.alias(out.path))
     check_collisions([leaf.path for leaf in out_leaves])
     return columns
