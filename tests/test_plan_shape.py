@@ -21,7 +21,8 @@ def test_flatten_has_no_exchange_or_python(spark):
     base = data_dir("sf0.01")
     prepare_session(spark)
     wire, out = telemetry_schemas(spark, read_table(spark, base, "catalog_columns"))
-    flat = flatten_records(read_table(spark, base, "telemetry_records"), wire, out)
+    records = spark.read.parquet(f"{base}/telemetry_records.parquet")
+    flat = flatten_records(records, wire, out)
     plan = plan_text(flat)
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
