@@ -299,3 +299,93 @@ p AS (
 SELECT DISTINCT ON (host, stream, start_ts) host, status, stream, region, seconds, rate, start_ts, end_ts
 FROM p WHERE stream <> ''
 """
+
+_RAMP_STEPS_SQL = r"""
+WITH f AS (SELECT host, replace(content, chr(13) || chr(10), chr(10)) AS txt FROM producer_logs),
+x AS (
+  SELECT host, txt,
+    regexp_extract_all(txt, '(?m)^Status: [^\n]*\nArgs: [^\n]*\nStart Time: [^\n]*(?:\nEnd Time: [^\n]*)?') AS blocks,
+    try_strptime(regexp_replace(regexp_replace(trim(regexp_extract(txt, '(?m)^Benchmark started at (.*?):?[ \t]*$', 1)),
+      '\s+', ' ', 'g'), '^[A-Za-z]{3} ', ''), '%b %d %H:%M:%S UTC %Y') AS started
+  FROM f
+),
+b AS (SELECT host, started, unnest(blocks) AS blk, unnest(range(CAST(len(blocks) AS BIGINT))) AS step FROM x),
+p AS (
+  SELECT host, started, CAST(step AS INTEGER) AS step,
+    regexp_extract(blk, '(?m)^Status: (\S*)', 1) AS status,
+    regexp_extract(blk, '(?m)^Args:\s+(\S+)\s+(\S+)\s+(\d+)\s+(\d+)', 1) AS stream,
+    TRY_CAST(regexp_extract(blk, '(?m)^Args:\s+(\S+)\s+(\S+)\s+(\d+)\s+(\d+)', 4) AS INTEGER) AS rate,
+    try_strptime(regexp_replace(regexp_replace(trim(regexp_extract(blk, '(?m)^Start Time: (.*)$', 1)), '\s+', ' ', 'g'),
+      '^[A-Za-z]{3} ', ''), '%b %d %H:%M:%S UTC %Y') AS start_ts,
+    try_strptime(regexp_replace(regexp_replace(trim(regexp_extract(blk, '(?m)^End Time: (.*)$', 1)), '\s+', ' ', 'g'),
+      '^[A-Za-z]{3} ', ''), '%b %d %H:%M:%S UTC %Y') AS end_ts
+  FROM b
+),
+blocks AS (SELECT DISTINCT ON (host, stream, start_ts) * FROM p WHERE stream <> ''),
+steps AS (
+  SELECT stream, started, step, CAST(sum(rate) AS BIGINT) AS offered_rate,
+    min(start_ts) AS istart, max(end_ts) AS iend,
+    bool_and(status = 'SUCCESS' AND end_ts IS NOT NULL) AS all_ok
+  FROM blocks GROUP BY ALL
+),
+lag AS (
+  SELECT DISTINCT list_filter(dimensions, lambda d: d.name = 'StreamName')[1].value AS lstream, epoch_us(ts) AS ts_us, value
+  FROM metric_points
+  WHERE namespace = 'stream' AND metric_name = 'GetRecords.IteratorAgeMilliseconds' AND value IS NOT NULL
+),
+step_lag AS (
+  SELECT s.stream, s.started, s.step, s.offered_rate, s.istart, l.ts_us, l.value
+  FROM steps s JOIN lag l ON l.lstream = s.stream
+   AND l.ts_us >= epoch_us(s.istart) AND s.iend IS NOT NULL AND l.ts_us < epoch_us(s.iend)
+)
+"""
+
+SUSTAINED_RATE_SQL = _RAMP_STEPS_SQL + r"""
+, judged AS (
+  SELECT s.*, coalesce(s.all_ok AND g.n > 0 AND g.mx <= 60000, false) AS healthy
+  FROM steps s LEFT JOIN (
+    SELECT stream, started, step, count(*) AS n, max(value) AS mx FROM step_lag GROUP BY ALL
+  ) g USING (stream, started, step)
+),
+ramp AS (
+  SELECT stream, started, CAST(count(*) AS INTEGER) AS steps,
+    min(step) FILTER (WHERE NOT healthy) AS first_bad, max(step) AS last_step
+  FROM judged GROUP BY ALL
+)
+SELECT r.stream, r.started, r.steps,
+  (SELECT j.offered_rate FROM judged j WHERE j.stream = r.stream AND j.started = r.started
+     AND j.step = coalesce(r.first_bad - 1, r.last_step)) AS sustained_rate,
+  (SELECT j.offered_rate FROM judged j WHERE j.stream = r.stream AND j.started = r.started
+     AND j.step = r.first_bad) AS first_unhealthy_rate
+FROM ramp r
+"""
+
+LAG_GROWTH_REGRESSION_SQL = _RAMP_STEPS_SQL + r"""
+, growth AS (
+  SELECT stream, started, step, offered_rate,
+    regr_slope(value, (ts_us - epoch_us(istart)) / 1e6) AS g, count(DISTINCT ts_us) AS times
+  FROM step_lag GROUP BY ALL
+),
+fit AS (
+  SELECT stream, count(*) AS steps_used, count(DISTINCT offered_rate) AS rates,
+    regr_intercept(g, CAST(offered_rate AS DOUBLE)) AS a, regr_slope(g, CAST(offered_rate AS DOUBLE)) AS b
+  FROM growth WHERE times >= 3 AND g IS NOT NULL GROUP BY stream
+)
+SELECT stream, steps_used, a, b, CASE WHEN b > 0 THEN -a / b END AS capacity_estimate
+FROM fit WHERE rates >= 2
+"""
+
+METRICS_BY_RUN_STEP_SQL = RUN_LEDGER_SQL.replace("WITH f AS", "WITH ledger AS (WITH f AS", 1) + r"""
+), samples AS (
+  SELECT DISTINCT ts, namespace, metric_name, dimensions, value, unit FROM metric_points
+  WHERE namespace = 'stream' AND value IS NOT NULL
+), s AS (
+  SELECT *, list_filter(dimensions, lambda d: d.name = 'StreamName')[1].value AS sstream FROM samples
+)
+SELECT l.host, l.stream, l.start_ts, count(s.ts) AS samples,
+  sum(s.value) FILTER (WHERE s.metric_name = 'IncomingRecords') AS incoming_records,
+  max(s.value) FILTER (WHERE s.metric_name = 'GetRecords.IteratorAgeMilliseconds') AS max_lag_ms
+FROM ledger l LEFT JOIN s ON s.sstream = l.stream AND epoch_us(s.ts) >= epoch_us(l.start_ts) AND epoch_us(s.ts) < epoch_us(l.end_ts)
+WHERE l.end_ts IS NOT NULL
+GROUP BY l.host, l.stream, l.start_ts
+"""
