@@ -115,3 +115,21 @@ chains AS (
 SELECT w.job_run_id, w.root_id AS root_run_id, CAST(w.depth AS INTEGER) AS position, c.chain_runs, c.chain_seconds
 FROM walk w JOIN chains c USING (root_id)
 """
+
+RUN_ARGUMENT_AUDIT_SQL = r"""
+WITH r AS (
+  SELECT job_run_id,
+    CASE WHEN json_type(arguments, '$."--STREAM_NAME"') = 'VARCHAR' THEN json_extract_string(arguments, '$."--STREAM_NAME"') END AS stream_name,
+    CASE WHEN json_type(arguments, '$."--WINDOW_SIZE"') = 'VARCHAR' THEN json_extract_string(arguments, '$."--WINDOW_SIZE"') END AS window_size,
+    coalesce(CASE WHEN json_type(arguments, '$."--EVENT_TYPES"') = 'VARCHAR'
+      THEN string_split(json_extract_string(arguments, '$."--EVENT_TYPES"'), ',') END, []::VARCHAR[]) AS items
+  FROM job_runs
+)
+SELECT job_run_id, stream_name, window_size,
+  list_filter(items, lambda x, i: x <> '' AND list_position(items, x) = i) AS event_types,
+  len(list_distinct(items)) < len(items) AS repeated,
+  coalesce(list_bool_or(list_transform(items, lambda x: x <> regexp_replace(x, '^\s+|\s+$', '', 'g'))), false) AS padded,
+  len(list_distinct(list_transform(items, lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))))) < len(list_distinct(items)) AS case_variants,
+  len(list_filter(items, lambda x: x <> '')) = 0 AS empty_list
+FROM r
+"""

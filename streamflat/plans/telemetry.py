@@ -619,3 +619,35 @@ SELECT seq_no, CAST(i AS INTEGER) AS idx,
        ELSE json_extract(tags, '$[' || i || ']')::VARCHAR END AS val
 FROM e
 """
+
+DEVICE_SESSIONS_SQL = STREAM_RECORDS_SQL + r"""
+, e AS (SELECT udid, event_ms FROM f WHERE udid IS NOT NULL AND event_ms IS NOT NULL),
+g AS (
+  SELECT udid, event_ms,
+    CASE WHEN lag(event_ms) OVER w IS NULL OR event_ms - lag(event_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS starts
+  FROM e WINDOW w AS (PARTITION BY udid ORDER BY event_ms)
+),
+h AS (SELECT *, sum(starts) OVER (PARTITION BY udid ORDER BY event_ms ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT udid, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_ms)) AS session_end, count(*) AS events
+FROM h GROUP BY udid, sid
+"""
+
+DEVICE_LATEST_ATTRIBUTES_SQL = STREAM_RECORDS_SQL + r"""
+, a AS (
+  SELECT seq_no, udid, event_ms,
+    CASE WHEN json_type(txt, '$.firmware') = 'VARCHAR' THEN json_extract_string(txt, '$.firmware')
+         WHEN json_type(txt, '$.firmware') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract(txt, '$.firmware')::VARCHAR END AS firmware,
+    CASE WHEN json_type(txt, '$.osVersion') = 'VARCHAR' THEN json_extract_string(txt, '$.osVersion')
+         WHEN json_type(txt, '$.osVersion') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract(txt, '$.osVersion')::VARCHAR END AS osversion,
+    CASE WHEN json_type(txt, '$.deviceModel') = 'VARCHAR' THEN json_extract_string(txt, '$.deviceModel')
+         WHEN json_type(txt, '$.deviceModel') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract(txt, '$.deviceModel')::VARCHAR END AS devicemodel,
+    CASE WHEN json_type(txt, '$.appData') = 'OBJECT' AND json_type(txt, '$.appData.version') = 'VARCHAR'
+         THEN json_extract_string(txt, '$.appData.version')
+         WHEN json_type(txt, '$.appData') = 'OBJECT' AND json_type(txt, '$.appData.version') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+         THEN json_extract(txt, '$.appData.version')::VARCHAR END AS app_version,
+    row_number() OVER (PARTITION BY udid ORDER BY event_ms DESC, seq_no DESC) AS latest
+  FROM f WHERE udid IS NOT NULL AND event_ms IS NOT NULL
+)
+SELECT udid, epoch_ms(event_ms) AS last_event_ts, firmware, osversion, devicemodel, app_version
+FROM a WHERE latest = 1
+"""

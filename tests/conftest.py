@@ -37,7 +37,7 @@ def spark():
 
 def _plain(v):
     """One cell as a comparable Python value (None for SQL null)."""
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
