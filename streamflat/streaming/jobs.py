@@ -30,17 +30,18 @@ from streamflat.streaming.flatten import drop_redeliveries, flatten_records
 
 
 def typed_stream(records: DataFrame, *fields: str, dedupe: bool = True) -> DataFrame:
-    """Re-deliveries removed (unless `dedupe` is False), then typed payload
-    fields projected (see streamflat.operators.records); works on streaming
-    and batch frames."""
+    """Typed payload fields (see streamflat.operators.records), then
+    re-deliveries removed unless `dedupe` is False; works on streaming and
+    batch frames.  Fields are projected map-side first, so the de-duplication
+    shuffle carries them instead of payloads."""
     base = [c for c in ("seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts") if c in records.columns]
-    deduped = drop_redeliveries(records) if dedupe else records
-    with_doc = J.parsed_once(deduped, base, {"doc": J.parse_document(F.col("payload"))})
-    return with_doc.select(
+    with_doc = J.parsed_once(records, base, {"doc": J.parse_document(F.col("payload"))})
+    typed = with_doc.select(
         *base,
         F.col("doc").isNotNull().alias("decodable"),
         *[FIELD_EXTRACTORS[name](F.col("doc")).alias(name) for name in fields],
     )
+    return drop_redeliveries(typed) if dedupe else typed
 
 
 def await_completion(query: StreamingQuery) -> None:
@@ -113,13 +114,14 @@ def device_attribute_changes(records: DataFrame, wire: T.StructType, out: T.Stru
     from streamflat.operators.nested import decode_flat, quote_name
     from streamflat.plans.telemetry import ATTRIBUTE_LEAVES
 
-    flat = decode_flat(drop_redeliveries(records), wire, out, keep_doc=True)
-    typed = flat.select(
+    flat = decode_flat(records, wire, out, carry=("seq_no", "arrival_ts"), keep_doc=True)
+    typed = drop_redeliveries(flat.select(
         "seq_no",
+        "arrival_ts",
         J.nonempty_string_field(F.col("doc"), "udid").alias("udid"),
         J.integer_field(F.col("doc"), "timestamp").alias("event_ms"),
         *[F.col(quote_name(path)).alias(name) for path, name in ATTRIBUTE_LEAVES.items()],
-    ).where(F.col("udid").isNotNull() & F.col("event_ms").isNotNull())
+    )).where(F.col("udid").isNotNull() & F.col("event_ms").isNotNull())
     latest = typed.groupBy("udid").agg(
         F.max(F.struct("event_ms", "seq_no", "firmware", "osversion", "devicemodel", "app_version")).alias("_l")
     )
