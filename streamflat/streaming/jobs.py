@@ -379,3 +379,36 @@ def batch_schema_inspector(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+# ---------------------------------------------------------------- sessions from a point log
+
+def device_points(records: DataFrame) -> DataFrame:
+    """(seq_no, udid, event_ms) of each stream record with a device and an event time."""
+    typed = typed_stream(records, "udid", "event_ms")
+    return typed.where(F.col("udid").isNotNull() & F.col("event_ms").isNotNull()).select("seq_no", "udid", "event_ms")
+
+
+def start_point_log(points: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch's device points to `<path>/batch_id=N` (replay-safe)."""
+    return (
+        points.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_folder_writer(path))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def sessions_from_point_log(spark: SparkSession, path: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Exact gap sessions over every point logged so far, whatever order the
+    records arrived in; a copy logged twice (same seq_no) counts once."""
+    from streamflat.operators.sessions import sessionize
+
+    points = spark.read.parquet(path).select("seq_no", "udid", "event_ms").distinct()
+    sessions = sessionize(points.select("udid", "event_ms"), "udid", "event_ms", gap_ms)
+    return sessions.select(
+        "udid",
+        J.epoch_millis_to_timestamp(F.col("start_ms")).alias("session_start"),
+        J.epoch_millis_to_timestamp(F.col("end_ms")).alias("session_end"),
+        F.col("events").cast("bigint").alias("events"),
+    )
