@@ -80,12 +80,39 @@ def start_upsert_query(
     )
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of an upsert log (the current table)."""
+def _log_since_snapshot(spark: SparkSession, path: str, snapshot: str | None) -> DataFrame:
+    """Upsert-log rows newer than a snapshot, together with the snapshot's rows."""
     log = spark.read.parquet(path)
+    if snapshot is None:
+        return log
+    snap = spark.read.parquet(snapshot)
+    upto = snap.agg(F.max("batch_id")).first()[0]
+    recent = log.where(F.col("batch_id") > F.lit(upto if upto is not None else -1))
+    return snap.unionByName(recent.select(*snap.columns))
+
+
+def _newest_per_key(log: DataFrame, keys: list[str], keep_batch: bool) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
+    batch = [F.col("_l.batch_id").alias("batch_id")] if keep_batch else []
+    return latest.select(*keys, *batch, *[F.col(f"_l.{c}").alias(c) for c in values])
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """The newest row per key of an upsert log (the current table).
+
+    With `snapshot` (written by compact_upsert_log), only the log batches
+    after the snapshot are read besides it, so reads stay proportional to the
+    table plus recent changes rather than to the whole history."""
+    return _newest_per_key(_log_since_snapshot(spark, path, snapshot), keys, keep_batch=False)
+
+
+def compact_upsert_log(spark: SparkSession, path: str, keys: list[str], snapshot: str, previous: str | None = None) -> None:
+    """Write the current table of an upsert log to `snapshot`, keeping each
+    row's batch_id; `previous` is the last snapshot, if any.  Log batches up
+    to the snapshot's newest batch_id can then be dropped by retention."""
+    current = _newest_per_key(_log_since_snapshot(spark, path, previous), keys, keep_batch=True)
+    current.write.mode("overwrite").parquet(snapshot)
 
 
 # ---------------------------------------------------------------- keyed state jobs

@@ -96,3 +96,18 @@ def test_sessions_close_as_event_time_passes(spark):
         ("d1", T0 + timedelta(minutes=50), 1),
         ("d2", T0 + timedelta(minutes=55), 1),
     ]
+
+
+def test_compacted_log_reads_the_same(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write = jobs.batch_folder_writer(f"{work}/log")
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    jobs.compact_upsert_log(spark, f"{work}/log", ["k"], f"{work}/snap1")
+    write(spark.createDataFrame([("b", 5), ("c", 1)], "k string, n long"), 2)
+    plain = sorted(map(tuple, jobs.read_latest(spark, f"{work}/log", ["k"]).collect()))
+    compacted = sorted(map(tuple, jobs.read_latest(spark, f"{work}/log", ["k"], snapshot=f"{work}/snap1").collect()))
+    assert plain == compacted == [("a", 2), ("b", 5), ("c", 1)]
+    jobs.compact_upsert_log(spark, f"{work}/log", ["k"], f"{work}/snap2", previous=f"{work}/snap1")
+    again = sorted(map(tuple, jobs.read_latest(spark, f"{work}/log", ["k"], snapshot=f"{work}/snap2").collect()))
+    assert again == plain
