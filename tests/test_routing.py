@@ -66,3 +66,20 @@ def test_start_position_filters_on_file_time(spark):
     landed = spark.read.parquet(folder)
     assert start_at(landed, datetime(2000, 1, 1, tzinfo=timezone.utc)).count() == 1
     assert start_at(landed, datetime(2999, 1, 1, tzinfo=timezone.utc)).count() == 0
+
+
+def test_case_folded_fields(spark):
+    from streamflat.plans.schemas import fold_column_case_fields
+    from streamflat.session import prepare_session
+    from streamflat.sinks.files import micro_batch_trigger
+
+    prepare_session(spark)
+    # Made-up payloads with keys in several cases.
+    df = spark.createDataFrame(
+        [('{"EventType":"a"}',), ('{"eventtype":"x","EVENTTYPE":"y"}',), ('{"eventType":5}',), ('{"other":1}',)],
+        "payload string",
+    )
+    got = [r.eventtype for r in fold_column_case_fields(df, {"eventtype": "eventType"}).collect()]
+    assert got == ["a", "y", "5", None]
+    assert micro_batch_trigger("10 seconds") == {"processingTime": "10 seconds"}
+    assert micro_batch_trigger(None) == {"availableNow": True}
