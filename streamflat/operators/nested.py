@@ -77,26 +77,12 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def decoded_leaf_columns(
-    payload: Column,
-    doc: Column,
-    wire_schema: T.StructType,
-    output_schema: T.StructType,
-) -> list[Column]:
-    """Flat, typed leaf columns of one payload, named by the output schema.
-
-    `wire_schema` is the schema with the spelling producers send; the output
-    schema has the same shape and gives the column names.  A string leaf whose
-    JSON value is an object or an array does not fit its type and is null;
-    the (rare) check reads the already parsed VARIANT `doc`.
+def _leaf_columns(decoded: Column, doc: Column, wire_schema: T.StructType, output_schema: T.StructType) -> list[Column]:
+    """Flat leaf columns of a decoded struct, named by the output schema.
 
-    The columns repeat one `from_json` per leaf; prefer `decode_flat`, which
-    parses each payload once.
+    A string leaf whose JSON value is an object or an array does not fit its
+    type and is null; the (rare) check reads the parsed VARIANT `doc`.
     """
-    return _leaf_columns(json_decode(payload, wire_schema), doc, wire_schema, output_schema)
-
-
-def _leaf_columns(decoded: Column, doc: Column, wire_schema: T.StructType, output_schema: T.StructType) -> list[Column]:
     wire_leaves = leaves(wire_schema)
     out_leaves = leaves(output_schema)
     columns = []
@@ -123,7 +109,7 @@ def decode_flat(
     keep_doc: bool = False,
 ) -> DataFrame:
     """Decodable payloads of `df` as flat typed rows: `carry` columns, then one
-    column per declared leaf (see decoded_leaf_columns).
+    column per declared leaf, named by its dotted path in the output schema.
 
     Each payload is parsed twice in one projection: once into a VARIANT (the
     strict one-object check) and once by `from_json` into the declared struct;

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from streamflat.functions import json as J
 
-RECORD_COLUMNS = ("seq_no", "stream_name", "shard_id", "partition_key", "arrival_ts", "payload")
-
-
 def stream_records(records: DataFrame) -> DataFrame:
     """One row per seq_no.
 
@@ -30,11 +27,6 @@ def stream_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def with_document(records: DataFrame, payload: str = "payload", name: str = "doc") -> DataFrame:
-    """Add the payload parsed as a VARIANT, null unless it is one JSON object."""
-    return records.withColumn(name, J.parse_document(F.col(payload)))
-
-
 def event_millis(doc: Column) -> Column:
     """Top-level `timestamp` when it is a JSON integer (epoch milliseconds)."""
     return J.integer_field(doc, "timestamp")

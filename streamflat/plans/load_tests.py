@@ -125,17 +125,17 @@ def sustained_rate(spark: SparkSession, base: str, max_lag_ms: int = MAX_HEALTHY
     lag = step_lag(spark, base, steps).groupBy("stream", "started", "step").agg(
         F.max("value").alias("max_lag"), F.count(F.lit(1)).alias("lag_samples")
     )
-    judged = steps.join(lag, ["stream", "started", "step"], "left").withColumn(
+    assessed = steps.join(lag, ["stream", "started", "step"], "left").withColumn(
         "healthy",
         F.col("all_succeeded") & F.coalesce(F.col("lag_samples") > 0, F.lit(False)) & (F.coalesce(F.col("max_lag"), F.lit(0.0)) <= max_lag_ms),
     )
-    return ramp_outcome(judged)
+    return ramp_outcome(assessed)
 
 
-def ramp_outcome(judged: DataFrame) -> DataFrame:
-    """Reduce judged steps to one row per ramp: step count, the rate of the last
+def ramp_outcome(assessed: DataFrame) -> DataFrame:
+    """Reduce assessed steps to one row per ramp: step count, the rate of the last
     healthy step before the first unhealthy one, and the first unhealthy rate."""
-    per_ramp = judged.groupBy("stream", "started").agg(
+    per_ramp = assessed.groupBy("stream", "started").agg(
         F.count(F.lit(1)).cast("int").alias("steps"),
         F.min(F.when(~F.col("healthy"), F.col("step"))).alias("_first_bad"),
         F.max("step").alias("_last"),
@@ -143,7 +143,7 @@ def ramp_outcome(judged: DataFrame) -> DataFrame:
         "_sustained_step",
         F.when(F.col("_first_bad").isNull(), F.col("_last")).otherwise(F.col("_first_bad") - 1),
     )
-    rates = judged.select("stream", "started", "step", "offered_rate")
+    rates = assessed.select("stream", "started", "step", "offered_rate")
     sustained = rates.select(
         "stream", "started", F.col("step").alias("_sustained_step"), F.col("offered_rate").alias("sustained_rate")
     )
@@ -341,7 +341,7 @@ step_lag AS (
 """
 
 SUSTAINED_RATE_SQL = _RAMP_STEPS_SQL + r"""
-, judged AS (
+, assessed AS (
   SELECT s.*, coalesce(s.all_ok AND g.n > 0 AND g.mx <= 60000, false) AS healthy
   FROM steps s LEFT JOIN (
     SELECT stream, started, step, count(*) AS n, max(value) AS mx FROM step_lag GROUP BY ALL
@@ -350,12 +350,12 @@ SUSTAINED_RATE_SQL = _RAMP_STEPS_SQL + r"""
 ramp AS (
   SELECT stream, started, CAST(count(*) AS INTEGER) AS steps,
     min(step) FILTER (WHERE NOT healthy) AS first_bad, max(step) AS last_step
-  FROM judged GROUP BY ALL
+  FROM assessed GROUP BY ALL
 )
 SELECT r.stream, r.started, r.steps,
-  (SELECT j.offered_rate FROM judged j WHERE j.stream = r.stream AND j.started = r.started
+  (SELECT j.offered_rate FROM assessed j WHERE j.stream = r.stream AND j.started = r.started
      AND j.step = coalesce(r.first_bad - 1, r.last_step)) AS sustained_rate,
-  (SELECT j.offered_rate FROM judged j WHERE j.stream = r.stream AND j.started = r.started
+  (SELECT j.offered_rate FROM assessed j WHERE j.stream = r.stream AND j.started = r.started
      AND j.step = r.first_bad) AS first_unhealthy_rate
 FROM ramp r
 """

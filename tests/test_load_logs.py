@@ -42,10 +42,10 @@ def test_blocks_parse_dates_and_missing_end(spark):
 
 
 def test_ramp_outcome(spark):
-    judged = spark.createDataFrame(
+    assessed = spark.createDataFrame(
         [("s", 0, 0, 10, True), ("s", 0, 1, 20, True), ("s", 0, 2, 30, False), ("s", 0, 3, 40, True),
          ("t", 0, 0, 5, False), ("u", 0, 0, 7, True), ("u", 0, 1, 9, True)],
         "stream string, started int, step int, offered_rate long, healthy boolean",
     )
-    got = {r.stream: (r.steps, r.sustained_rate, r.first_unhealthy_rate) for r in ramp_outcome(judged).collect()}
+    got = {r.stream: (r.steps, r.sustained_rate, r.first_unhealthy_rate) for r in ramp_outcome(assessed).collect()}
     assert got == {"s": (4, 20, 30), "t": (1, None, 5), "u": (2, 9, None)}

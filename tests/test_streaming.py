@@ -39,7 +39,7 @@ def test_watermark_drops_late_records_but_counts_do_not(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = [record(i, i) for i in range(0, 21)]
     second = [record(101, 30)]
-    # Late rows are judged against the watermark of the previous batch, so
+    # Late rows are compared with the watermark of the previous batch, so
     # the late record comes two batches after the minute it belongs to.
     third = [record(100, 1, arrival_minute=31)]
     land(spark, f"{work}/landing", [first, second, third])
