@@ -38,19 +38,26 @@ def quote(name: str) -> str:
 
 
 def declared_columns(catalog: DataFrame, table_name: str) -> list[tuple[int, str, str]]:
-    """(position, column_name, data_type) of one declared table, in position order.
+    """(position, column_name, data_type) of one declared table, in position order."""
+    return declared_tables(catalog, [table_name])[table_name]
+
+
+def declared_tables(catalog: DataFrame, table_names: list[str]) -> dict[str, list[tuple[int, str, str]]]:
+    """Columns of several declared tables, fetched in one job.
 
     A declaration is a handful of rows that does not grow with the data, so it
     is fetched to the driver to build the plan; repeated rows count once.
     """
     rows = (
-        catalog.where(F.col("table_name") == table_name)
-        .select("position", "column_name", "data_type")
+        catalog.where(F.col("table_name").isin(table_names))
+        .select("table_name", "position", "column_name", "data_type")
         .distinct()
-        .orderBy("position")
         .collect()
     )
-    return [(int(r.position), r.column_name, r.data_type) for r in rows]
+    tables: dict[str, list[tuple[int, str, str]]] = {name: [] for name in table_names}
+    for r in rows:
+        tables[r.table_name].append((int(r.position), r.column_name, r.data_type))
+    return {name: sorted(cols) for name, cols in tables.items()}
 
 
 def ddl_of(columns: list[tuple[int, str, str]]) -> str:

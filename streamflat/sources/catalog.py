@@ -9,8 +9,9 @@ from streamflat.functions.schema import (
     TELEMETRY_TABLE,
     TELEMETRY_WIRE_TABLE,
     declared_columns,
-    declared_schema,
+    declared_tables,
     ddl_of,
+    parse_ddl,
     quote,
 )
 
@@ -23,8 +24,9 @@ def telemetry_schemas(spark: SparkSession, catalog: DataFrame) -> tuple[T.Struct
     columns are named after the catalog's declaration (top level in lower
     case).  Both declarations must have the same shape.
     """
-    wire = declared_schema(spark, catalog, TELEMETRY_WIRE_TABLE)
-    output = declared_schema(spark, catalog, TELEMETRY_TABLE)
+    tables = declared_tables(catalog, [TELEMETRY_WIRE_TABLE, TELEMETRY_TABLE])
+    wire = parse_ddl(spark, ddl_of(tables[TELEMETRY_WIRE_TABLE]))
+    output = parse_ddl(spark, ddl_of(tables[TELEMETRY_TABLE]))
     if [f.name.lower() for f in wire.fields] != [f.name.lower() for f in output.fields]:
         raise ValueError("the camelCase and catalog declarations list different columns")
     return wire, output
