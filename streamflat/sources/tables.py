@@ -38,7 +38,10 @@ def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
     would otherwise parse every payload in one task.  Counting partitions
     only plans the scan; no job runs.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) leave the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
