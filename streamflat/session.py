@@ -23,14 +23,25 @@ HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedSta
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Decoded telemetry rows are wide (64 leaves, more with nested structs), and
+# Spark turns whole-stage code generation off for plans wider than this limit,
+# whose default is 100.  Raised only when still at that default.
+CODEGEN_FIELDS_KEY = "spark.sql.codegen.maxFields"
+CODEGEN_FIELDS_DEFAULT = "100"
+CODEGEN_FIELDS_WIDE = "1000"
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings in REQUIRED_SETTINGS to the session, choose the
-    RocksDB state store unless another one was configured, and return it."""
+    RocksDB state store unless another one was configured, allow code
+    generation for wide rows, and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     if spark.conf.get(STATE_STORE_KEY, HEAP_STATE_STORE) == HEAP_STATE_STORE:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    if spark.conf.get(CODEGEN_FIELDS_KEY, CODEGEN_FIELDS_DEFAULT) == CODEGEN_FIELDS_DEFAULT:
+        spark.conf.set(CODEGEN_FIELDS_KEY, CODEGEN_FIELDS_WIDE)
     return spark
 
 
