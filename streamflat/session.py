@@ -83,3 +83,25 @@ def case_sensitive(spark: SparkSession):
         yield spark
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries inside the block with `partitions` state
+    partitions (default: the cluster's total cores).
+
+    A stateful query fixes its partition count when it first starts and keeps
+    the one recorded in its checkpoint on every restart, so this only shapes
+    new queries: one partition per core, however many executors there are."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    try:
+        count = partitions or spark.sparkContext.defaultParallelism
+    except Exception:
+        count = None
+    if count:
+        spark.conf.set(key, str(count))
+    try:
+        yield spark
+    finally:
+        spark.conf.set(key, previous)

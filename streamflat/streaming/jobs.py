@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamflat.functions import json as J
 from streamflat.functions.schema import leaves
 from streamflat.operators.records import FIELD_EXTRACTORS
+from streamflat.session import state_partitions
 from streamflat.sinks.files import hourly_partition_columns, stream_to_files
 from streamflat.streaming.flatten import drop_redeliveries, flatten_records
 
@@ -44,6 +45,12 @@ def typed_stream(records: DataFrame, *fields: str, dedupe: bool = True) -> DataF
     return drop_redeliveries(typed) if dedupe else typed
 
 
+def _start(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a streaming writer with one state partition per core (see state_partitions)."""
+    with state_partitions(spark):
+        return writer.start()
+
+
 def await_completion(query: StreamingQuery) -> None:
     """Block until a finite (availableNow) query ends; re-raise its failure."""
     query.awaitTermination()
@@ -71,13 +78,13 @@ def start_upsert_query(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream the changed rows of a streaming aggregation into an upsert log."""
-    return (
+    writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_folder_writer(path))
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(writer, changes.sparkSession)
 
 
 def _log_since_snapshot(spark: SparkSession, path: str, snapshot: str | None) -> DataFrame:
@@ -283,12 +290,12 @@ def quarantine_and_flatten(
         finally:
             batch.unpersist()
 
-    return (
+    writer = (
         deduped.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(writer, records.sparkSession)
 
 
 def idempotent_flatten(
@@ -302,12 +309,12 @@ def idempotent_flatten(
     """The flatten job through a per-batch writer that knows its batch id:
     batch N replaces `<output>/batch_id=N`, so replaying it adds no rows."""
     flat = flatten_records(drop_redeliveries(records), wire, out)
-    return (
+    writer = (
         flat.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch_folder_writer(output))
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(writer, records.sparkSession)
 
 
 # ---------------------------------------------------------------- per-batch metrics and schemas
@@ -366,12 +373,12 @@ def observed_flatten(
         )
         samples.write.mode("overwrite").parquet(f"{metrics_path}/batch_id={batch_id}")
 
-    return (
+    writer = (
         drop_redeliveries(records).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(writer, spark)
 
 
 def batch_schema_inspector(
@@ -400,12 +407,12 @@ def batch_schema_inspector(
             f"{output}/batch_id={batch_id}"
         )
 
-    return (
+    writer = (
         drop_redeliveries(records).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(writer, spark)
 
 
 # ---------------------------------------------------------------- sessions from a point log
@@ -418,12 +425,12 @@ def device_points(records: DataFrame) -> DataFrame:
 
 def start_point_log(points: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each micro-batch's device points to `<path>/batch_id=N` (replay-safe)."""
-    return (
+    writer = (
         points.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch_folder_writer(path))
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(writer, points.sparkSession)
 
 
 def sessions_from_point_log(spark: SparkSession, path: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
