@@ -8,7 +8,6 @@ re-delivery filter, bounded by a watermark on arrival time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamflat.operators.nested import decode_flat

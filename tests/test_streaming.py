@@ -7,7 +7,6 @@ import json
 import tempfile
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
 from streamflat.session import prepare_session
 from streamflat.sources.stream import stream_scan
