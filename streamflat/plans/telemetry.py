@@ -651,3 +651,12 @@ DEVICE_LATEST_ATTRIBUTES_SQL = STREAM_RECORDS_SQL + r"""
 SELECT udid, epoch_ms(event_ms) AS last_event_ts, firmware, osversion, devicemodel, app_version
 FROM a WHERE latest = 1
 """
+
+QUARANTINE_MALFORMED_RECORDS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM telemetry_records),
+t AS (SELECT *, trim(payload, ' ' || chr(9) || chr(10) || chr(13)) AS txt FROM r),
+v AS (SELECT *, CASE WHEN txt = '' THEN NULL ELSE json_valid(txt) END AS ok FROM t)
+SELECT seq_no, stream_name, arrival_ts, payload,
+  CASE WHEN txt = '' THEN 'empty' WHEN ok THEN 'not_object' ELSE 'not_json' END AS reason
+FROM v WHERE txt = '' OR NOT ok OR left(txt, 1) <> '{'
+"""
