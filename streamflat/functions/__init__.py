@@ -1 +1 @@
-"""functions"""
+"""Column expressions: strict JSON decoding over VARIANT and declared schemas."""

@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators: stream records, nested data, routing, top-k, interval joins and sessions."""

@@ -1 +1 @@
-"""Table and stream sources."""
+"""Table and stream sources, and the declared telemetry table."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: the flatten job, keyed state, watermarks and replay-safe writers."""
