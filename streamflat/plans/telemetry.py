@@ -395,12 +395,14 @@ def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runs and positions
 
-def records_seen_by_run(spark: SparkSession, base: str) -> DataFrame:
+def records_seen_by_run(spark: SparkSession, base: str, broadcast_max_rows: int | None = None) -> DataFrame:
     """Which stream records each job run processes.
 
     A fresh run starts at the latest position (its start time); a restarted
     run resumes where its predecessor's checkpoint stopped (the predecessor's
     end).  The run's window is half-open and open-ended while it runs.
+    `broadcast_max_rows` overrides the run-table size up to which the runs
+    are broadcast (above it, records and runs join on stream and hour).
     """
     from streamflat.operators.intervals import interval_join
 
@@ -420,7 +422,8 @@ def records_seen_by_run(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("_stream").isNotNull() & F.col("_from").isNotNull())
     )
     records = read_table(spark, base, TELEMETRY_RECORDS).select("seq_no", "stream_name", "arrival_ts").distinct()
-    joined = interval_join(records, windows, "stream_name", "_stream", "arrival_ts", "_from", "_to")
+    bound = {} if broadcast_max_rows is None else {"broadcast_max_rows": broadcast_max_rows}
+    joined = interval_join(records, windows, "stream_name", "_stream", "arrival_ts", "_from", "_to", **bound)
     return joined.select("job_run_id", "seq_no")
 
 

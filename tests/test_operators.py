@@ -80,3 +80,13 @@ def test_interval_join_strategies_agree(spark):
     assert a == b
     assert len([r for r in a if r[0] == "r1"]) == len(range(0, 150, 7))
     assert not [r for r in a if r[0] == "r3"]
+
+
+def test_records_seen_by_run_same_with_either_join(spark):
+    from streamflat.plans import telemetry
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.01")
+    broadcast = telemetry.records_seen_by_run(spark, base)
+    bucketed = telemetry.records_seen_by_run(spark, base, broadcast_max_rows=0)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, bucketed.collect()))
