@@ -121,9 +121,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, id_col: str = "doc_
     return dealt.groupBy("shard").applyInPandas(place, f"{schema}, sequence_id long, offset long")
 
 
+def packed(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Tokenise and pack documents; pieces carry a checksum in place of their ids."""
+    pieces = token_pieces(docs, vocabulary)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences,
     with a checksum of its token ids."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(read_corpus(spark, base), vocabulary)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packed(read_corpus(spark, base), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
