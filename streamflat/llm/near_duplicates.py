@@ -26,6 +26,8 @@ RUN = 5  # words
 SIMILAR = 0.8
 BANDS, ROWS = 20, 4  # misses a pair of similarity 0.8 once in 38,000 times
 SLOTS = BANDS * ROWS
+LEAST_AGREEING = 48  # slots; texts of similarity 0.8 agree in 64 on average, and in fewer than 48 once in 20,000 times
+ORDERS = 4  # of leaders
 
 WORDS = re.compile(rb"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -76,11 +78,9 @@ def signature(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return winners
 
 
-def bands(words: list[bytes]) -> list[int]:
-    """A hash of each band of the signature; none for a text without words."""
-    if not words:
-        return []
-    rows = signature(*runs(words)).reshape(BANDS, ROWS)
+def bands(winners: np.ndarray) -> list[int]:
+    """A hash of each band of a signature."""
+    rows = winners.reshape(BANDS, ROWS)
     total = np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
         total = _mix(total + rows[:, i])
@@ -109,25 +109,37 @@ def similarity(a: str, b: str) -> float:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `copy` (equal for texts of the same words; null without any) and `bands`."""
-    @F.pandas_udf("copy binary, bands array<long>")
+    """`doc_id`, `copy` (equal for texts of the same words), `bands`, and `slots`, a
+    byte of every slot.  All but the id are null for texts without words."""
+    @F.pandas_udf("copy binary, bands array<long>, slots binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        found = [words_of(text) for text in texts]
-        copies = [blake2b(b" ".join(words), digest_size=16).digest() if words else None for words in found]
-        return pd.DataFrame({"copy": copies, "bands": [bands(words) for words in found]})
+        rows = []
+        for words in map(words_of, texts):
+            winners = signature(*runs(words)) if words else None
+            rows.append((blake2b(b" ".join(words), digest_size=16).digest(), bands(winners), winners.astype(np.uint8).tobytes())
+                        if words else (None, None, None))
+        return pd.DataFrame(rows, columns=["copy", "bands", "slots"])
 
     return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs `a`, `b` whose texts are at least SIMILAR."""
+def verified(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs `a`, `b` whose texts are at least SIMILAR.  Pairs whose
+    signatures agree in too few slots are left out before their texts are read."""
+    @F.pandas_udf("boolean")
+    def close(a: pd.Series, b: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(slots), np.uint8).reshape(-1, SLOTS) for slots in (a, b))
+        return pd.Series((a == b).sum(axis=1) >= LEAST_AGREEING)
+
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) >= SIMILAR for x, y in zip(a, b)], dtype=bool)
 
-    texts = docs.select("doc_id", "text")
-    both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
-    return keep(both.where(alike("text_a", "text_b")).select("a", "b"), "links")
+    def beside(rows: DataFrame, values: DataFrame) -> DataFrame:
+        return rows.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
+
+    likely = keep(beside(pairs, sketched.select("doc_id", "slots")).where(close("of_a", "of_b")).select("a", "b"), "likely")
+    return keep(beside(likely, docs.select("doc_id", "text")).where(alike("of_a", "of_b")).select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -135,31 +147,34 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Groups are connected by links between texts of at least SIMILAR.  Texts of
     the same words are joined first and go on as one.  In every band each text
-    is then compared with the least of its bucket; texts of a bucket that are
-    still in different groups after that are compared with each other.  So a
-    bucket of many copies takes one comparison each, and no link is lost.
-    Texts without words are groups of their own.  `doc_id` should be unique;
-    rows that repeat one are treated alike.
+    is then compared with the leader of its bucket, chosen by one of several
+    orders.  That joins a large group of copies with a few comparisons each.
+    Texts of a bucket that are still in different groups are compared with each
+    other if a second band agrees.  Texts without words are groups of their own.
+    `doc_id` should be unique; rows that repeat one are treated alike.
     """
     docs = docs.where("doc_id IS NOT NULL")
     sketched = keep(sketches(docs), "sketches")
     copies = keep(sketched.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
-    distinct = sketched.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    distinct = keep(sketched.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct")
     placed = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    leaders = placed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    order = F.struct(F.xxhash64("doc_id", F.pmod("bucket", F.lit(ORDERS))), "doc_id")
+    leaders = placed.groupBy("bucket").agg(F.min(order)["doc_id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = keep(placed.join(leaders, "bucket"), "buckets")
-
-    links = verified(shared.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), docs)
+    pairs = shared.where("doc_id != leader").select(F.greatest("leader", "doc_id").alias("a"), F.least("leader", "doc_id").alias("b")).distinct()
+    links = verified(pairs, distinct, docs)
     found = components(links)
-    for_ = lambda column: F.coalesce("component", column)
-    grouped = (shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", for_("doc_id")).drop("component")
-               .join(found.withColumnRenamed("node", "leader"), "leader", "left").withColumn("main", for_("leader")).drop("component", "leader"))
-    grouped = keep(grouped, "grouped")
-    apart = grouped.where("group != main").select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("group_a"))
-    rest = grouped.join(apart, "bucket").where("group != main AND group != group_a AND doc_id < a")
-    main = grouped.where("group = main AND doc_id != main").join(apart, "bucket")
-    pairs = rest.select("a", F.col("doc_id").alias("b")).union(main.select("a", F.col("doc_id").alias("b"))).distinct()
-    found = components(links.union(verified(pairs, docs)))
+
+    # Buckets of two are done; in larger ones, look for texts apart from their leader's group.
+    grouped = (shared.where("n > 2").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("group", F.coalesce("component", "doc_id")).drop("component")
+               .join(found.withColumnRenamed("node", "leader"), "leader", "left")
+               .withColumn("apart", F.col("group") != F.coalesce("component", "leader")).where("apart OR doc_id != leader"))
+    grouped = keep(grouped.join(distinct.select("doc_id", "bands"), "doc_id").select("bucket", "doc_id", "group", "apart", "bands"), "grouped")
+    apart = grouped.where("apart").drop("apart").toDF("bucket", "a", "group_a", "bands_a")
+    pairs = (grouped.join(apart, "bucket").where("group != group_a AND (NOT apart OR doc_id < a) AND size(array_intersect(bands, bands_a)) > 1")
+             .select("a", F.col("doc_id").alias("b")).distinct())
+    found = components(links.union(verified(pairs, distinct, docs)))
 
     first = sketched.join(copies.where("n > 1").drop("n"), "copy", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     return (first.join(found.withColumnRenamed("node", "first"), "first", "left")
