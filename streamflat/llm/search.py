@@ -29,6 +29,7 @@ K1, B = 1.2, 0.75
 BEST = 10
 SHARD_TEXTS = 20_000
 BLOCK = 64  # documents
+STEP = 12  # frequent words added between two looks at the bounds
 FREQUENT = 0.05  # share of a shard's documents that hold a frequent word
 QUERY_EVERY = 50
 
@@ -65,8 +66,9 @@ class Shard:
         by_term = np.argsort(terms, kind="stable")
         self.terms, self.starts = np.unique(terms[by_term], return_index=True)
         self.starts = np.append(self.starts, len(terms))
+        self.sizes = np.diff(self.starts)
         self.docs, self.impacts = doc[by_term], impact[by_term]
-        frequent = np.flatnonzero(np.diff(self.starts) > max(BLOCK, FREQUENT * len(ids)))
+        frequent = np.flatnonzero(self.sizes > max(BLOCK, FREQUENT * len(ids)))
         blocks = -(-len(ids) // BLOCK)
         self.rows = np.full(len(self.terms), -1)
         self.rows[frequent] = np.arange(len(frequent))
@@ -83,19 +85,29 @@ class Shard:
         known = self.terms[at] == terms
         at, weights = at[known], weights[known].astype(np.float64)
         dense = self.rows[at] >= 0
-        starts, sizes = self.starts[at[~dense]], np.diff(self.starts)[at[~dense]]
+        starts, sizes = self.starts[at[~dense]], self.sizes[at[~dense]]
         posting = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         partial = np.bincount(self.docs[posting], np.repeat(weights[~dense], sizes) * self.impacts[posting], len(self.ids))
-        rows, row_weights = self.rows[at[dense]], weights[dense][:, None]
-
-        def complete(docs: np.ndarray) -> np.ndarray:
-            return np.round(partial[docs] + (row_weights * self.frequent[rows[:, None], docs]).sum(axis=0), 6)
-
-        bounds = partial + np.repeat((row_weights * self.most[rows]).sum(axis=0), BLOCK)[:len(partial)]
-        docs = np.argpartition(-bounds, best)[:best] if best < len(bounds) else np.arange(len(bounds))
-        reached = complete(docs).min() if best < len(bounds) else 0
-        docs = np.flatnonzero((bounds >= reached - 1e-5) & (bounds > 0))
-        scores = complete(docs)
+        rows, weights = self.rows[at[dense]], weights[dense]
+        order = np.argsort(-weights * self.most[rows].max(axis=1), kind="stable")
+        rows, weights = rows[order], weights[order]
+        # What the frequent words from each on can still add, by block.
+        rest = np.cumsum((weights[:, None] * self.most[rows])[::-1], axis=0)[::-1]
+        docs, sums = None, partial.copy()
+        for i in range(0, len(rows), STEP):
+            step = slice(i, i + STEP)
+            held = self.frequent[rows[step], :len(self.ids)] if docs is None else self.frequent[rows[step, None], docs]
+            sums += weights[step].astype(np.float32) @ held
+            bounds = sums + 1e-3
+            if i + STEP < len(rows):
+                bounds += rest[i + STEP][(np.arange(len(sums)) if docs is None else docs) // BLOCK]
+            if best < len(sums):
+                open_ = bounds >= np.partition(sums, -best)[-best]
+                docs, sums = np.flatnonzero(open_) if docs is None else docs[open_], sums[open_]
+        if docs is None:
+            reached = np.partition(sums, -best)[-best] if best < len(sums) else 0
+            docs = np.flatnonzero((sums > 0) & (sums >= reached))
+        scores = np.round(partial[docs] + (weights[:, None] * self.frequent[rows[:, None], docs]).sum(axis=0), 6)
         order = np.lexsort((self.ids[docs], -scores))[:best]
         order = order[scores[order] > 0]
         return self.ids[docs[order]], scores[order]
