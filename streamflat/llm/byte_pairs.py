@@ -47,9 +47,9 @@ class BytePairEncoder(dict):
         """Encode words into the cache, all in one text; a token that starts
         with a space starts the next word."""
         ids = np.array(self.encoding.encode_ordinary("".join(" " + word for word in words)), "<u4")
-        starts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
+        cuts = [*(np.flatnonzero(self.opens_word[ids]) * 4).tolist(), 4 * len(ids)]
         content = ids.tobytes()
-        self.update((word, content[a:b]) for word, a, b in zip(words, starts, [*starts[1:], len(content)], strict=True))
+        self.update((word, content[a:b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of every text.

@@ -103,15 +103,16 @@ class RangeReader:
 
     def decode(self, at: int) -> tuple[bytes, int] | None:
         """Content and end of the gzip member at a place, if it is a WARC record's."""
-        decoder, parts = zlib.decompressobj(31), []
+        decoder, parts, head = zlib.decompressobj(31), [], b""
         while not decoder.eof:
             chunk = self.data[at:at + CHUNK_BYTES] or self.file.read_at(CHUNK_BYTES, self.start + at)
             try:
                 parts.append(decoder.decompress(chunk))
             except zlib.error:
                 return None
-            if not len(chunk) or (len(parts) == 1 and not parts[0].startswith(b"WARC/")):
+            if not len(chunk) or not b"WARC/".startswith((head + parts[-1])[:5]):
                 return None
+            head = (head + parts[-1])[:5]
             at += len(chunk)
         return b"".join(parts), at - len(decoder.unused_data)
 
