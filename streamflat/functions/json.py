@@ -25,12 +25,12 @@ def whole_value(text: Column) -> Column:
     """VARIANT of a text that is exactly one JSON value, else null.
 
     `try_parse_json` stops after the first complete value and ignores what
-    follows, so the text is parsed as the content of an array: `[text]` is
-    valid with exactly one element only when the text is one whole value
-    (`{..}{..}`, `{..},{..}` and `{..} x` all fail)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    follows, so the text is parsed as the first element of an array whose
+    second is a hash of the text.  Only after one whole value does the hash
+    come second (`{..}{..}`, `{..},{..}`, `{..} x` and `{..}] x` all fail)."""
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_document(payload: Column) -> Column:

@@ -1,9 +1,9 @@
 """Joining timestamped rows to the time intervals that contain them.
 
-`start <= ts < end` per key.  When the interval side is proven small it is
-broadcast; otherwise both sides are keyed by coarse time buckets (each
-interval repeated once per bucket it touches) and joined on key and bucket,
-which a sort-merge join can split over many tasks.
+`start <= ts < end` per key.  Both sides are keyed by coarse time buckets (each
+interval repeated once per bucket it touches) and joined on key and bucket, so
+that a hot key is spread over its buckets; Spark broadcasts a side on its own
+when it proves small.
 """
 
 from __future__ import annotations
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest interval table, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
 BUCKET_SECONDS = 3600
 
 
@@ -25,35 +23,26 @@ def interval_join(
     start: str,
     end: str,
     bucket_seconds: int = BUCKET_SECONDS,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Inner join of points to intervals on key equality and `start <= ts < end`.
 
-    A null `end` is an interval without end.  The interval table's row count
-    decides the strategy, so the broadcast side has a checked size.
+    A null `end` is an interval without end.
     """
-    small = intervals.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
-    in_interval = (F.col(ts) >= F.col(start)) & (F.col(end).isNull() | (F.col(ts) < F.col(end)))
-    if small:
-        cond = (F.col(point_key) == F.col(interval_key)) & in_interval
-        return points.join(F.broadcast(intervals), cond, "inner")
-
-    # Open intervals are bounded by the latest point so that they can be bucketed.
+    # Open intervals reach to the latest point, so that they can be bucketed.
     horizon = points.agg(F.max(ts)).first()[0]
-    bounded = intervals.withColumn(
-        "_end_for_buckets",
-        F.coalesce(F.col(end), F.lit(horizon).cast("timestamp") + F.expr("INTERVAL 1 SECOND")),
+    bucket_of = lambda micros: F.floor(micros / (bucket_seconds * 1_000_000))
+    first = bucket_of(F.unix_micros(F.col(start)))
+    last = bucket_of(F.coalesce(F.unix_micros(F.col(end)) - 1, F.unix_micros(F.lit(horizon).cast("timestamp"))))
+    bucketed_intervals = (
+        intervals.where(first <= last)
+        .withColumn("_bucket", F.explode(F.sequence(first, last)))
     )
-    first = F.floor(F.unix_seconds(F.col(start)) / bucket_seconds)
-    last = F.floor((F.unix_seconds(F.col("_end_for_buckets")) - 1) / bucket_seconds)
-    bucketed_intervals = bounded.withColumn(
-        "_bucket", F.explode(F.sequence(first, F.greatest(first, last)))
-    ).drop("_end_for_buckets")
-    bucketed_points = points.withColumn("_bucket", F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds))
+    bucketed_points = points.withColumn("_bucket", bucket_of(F.unix_micros(F.col(ts))))
     cond = (
         (F.col(point_key) == F.col(interval_key))
         & (bucketed_points["_bucket"] == bucketed_intervals["_bucket"])
-        & in_interval
+        & (F.col(ts) >= F.col(start))
+        & (F.col(end).isNull() | (F.col(ts) < F.col(end)))
     )
     joined = bucketed_points.join(bucketed_intervals, cond, "inner")
     return joined.drop(bucketed_points["_bucket"]).drop(bucketed_intervals["_bucket"])

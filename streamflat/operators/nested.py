@@ -30,7 +30,7 @@ def json_decode(payload: Column, schema: T.StructType) -> Column:
     A value of the wrong JSON type becomes null without losing the record's
     other fields, and a number or boolean in a string field keeps its JSON text.
     """
-    return F.from_json(J.trimmed(payload), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(J.trimmed(payload), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def leaf_column(struct: Column, leaf: Leaf) -> Column:

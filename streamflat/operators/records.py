@@ -57,7 +57,7 @@ def firmware(doc: Column) -> Column:
 def sequence_number(doc: Column) -> Column:
     """Top-level `sequenceId` when it is a string of decimal digits, as an integer."""
     text = J.string_field(doc, "sequenceId")
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def arrival_millis(arrival_ts: Column) -> Column:

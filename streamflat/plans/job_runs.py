@@ -9,11 +9,6 @@ from streamflat.functions import json as J
 from streamflat.session import prepare_session
 from streamflat.sources.tables import JOB_RUNS, read_table
 
-# Pointer doubling halves the remaining distance to the root each round, so
-# this bounds chains of up to 2**40 runs; a cycle never reaches a root.
-MAX_DOUBLING_ROUNDS = 40
-
-
 def run_restart_chains(spark: SparkSession, base: str) -> DataFrame:
     """Each run's original run, its place in the restart chain, the chain's run
     count and the seconds its finished runs took.
@@ -34,7 +29,8 @@ def run_restart_chains(spark: SparkSession, base: str) -> DataFrame:
         F.when(F.col("_parent").isNotNull(), 1).otherwise(0).alias("dist"),
     )
     checkpointable = spark.sparkContext.getCheckpointDir() is not None
-    for _ in range(MAX_DOUBLING_ROUNDS):
+    # Every round doubles the distance covered, which stays below the number of runs.
+    for _ in range(runs.count().bit_length() + 1):
         hop = state.select(
             F.col("job_run_id").alias("_h_id"), F.col("anc").alias("_h_anc"), F.col("dist").alias("_h_dist")
         )
@@ -48,6 +44,8 @@ def run_restart_chains(spark: SparkSession, base: str) -> DataFrame:
         state = nxt
         if moving.isEmpty():
             break
+    else:
+        raise ValueError("some job runs name each other as the run they restarted after")
     seconds = F.when(
         F.col("completed_on").isNotNull(),
         F.floor((F.unix_micros("completed_on") - F.unix_micros("started_on")) / F.lit(1_000_000)),

@@ -72,7 +72,7 @@ def approx_heavy_hitter_devices(spark: SparkSession, base: str, share: float = 0
     per_device = r.groupBy("stream_name", "udid").agg(F.count(F.lit(1)).alias("approx_records"))
     totals = r.groupBy("stream_name").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        per_device.join(F.broadcast(totals), "stream_name")
+        per_device.join(totals, "stream_name")
         .where(F.col("approx_records") >= F.lit(share) * F.col("_n"))
         .select("stream_name", "udid", "approx_records")
     )
@@ -304,7 +304,7 @@ def hot_partition_keys(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     ranked = top_k_per_group(
         counts, ["stream_name"], [F.col("records").desc(), F.col("partition_key").asc()], k, split_by=["partition_key"]
     )
-    return ranked.join(F.broadcast(totals), "stream_name").select(
+    return ranked.join(totals, "stream_name").select(
         "stream_name", "partition_key", "records", (F.col("records") / F.col("_total")).alias("share"), "rank"
     )
 
@@ -395,14 +395,12 @@ def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runs and positions
 
-def records_seen_by_run(spark: SparkSession, base: str, broadcast_max_rows: int | None = None) -> DataFrame:
+def records_seen_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Which stream records each job run processes.
 
     A fresh run starts at the latest position (its start time); a restarted
     run resumes where its predecessor's checkpoint stopped (the predecessor's
     end).  The run's window is half-open and open-ended while it runs.
-    `broadcast_max_rows` overrides the run-table size up to which the runs
-    are broadcast (above it, records and runs join on stream and hour).
     """
     from streamflat.operators.intervals import interval_join
 
@@ -422,8 +420,7 @@ def records_seen_by_run(spark: SparkSession, base: str, broadcast_max_rows: int
         .where(F.col("_stream").isNotNull() & F.col("_from").isNotNull())
     )
     records = read_table(spark, base, TELEMETRY_RECORDS).select("seq_no", "stream_name", "arrival_ts").distinct()
-    bound = {} if broadcast_max_rows is None else {"broadcast_max_rows": broadcast_max_rows}
-    joined = interval_join(records, windows, "stream_name", "_stream", "arrival_ts", "_from", "_to", **bound)
+    joined = interval_join(records, windows, "stream_name", "_stream", "arrival_ts", "_from", "_to")
     return joined.select("job_run_id", "seq_no")
 
 

@@ -38,6 +38,12 @@ def stream_scan(
     return reader.load(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, in whatever file system it lies."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
+
+
 def start_at(records: DataFrame, cutoff_ts) -> DataFrame:
     """Keep only files that landed at or after `cutoff_ts`.
 

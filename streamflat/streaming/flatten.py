@@ -2,7 +2,7 @@
 
 Decode, filter and flatten are one projection over the micro-batch: a single
 `from_json` per record, no Python and no exchange.  The only state is the
-re-delivery filter, bounded by a watermark on arrival time.
+re-delivery filter, which keeps every sequence number seen.
 """
 
 from __future__ import annotations
@@ -12,19 +12,14 @@ from pyspark.sql import types as T
 
 from streamflat.operators.nested import decode_flat
 
-# How long a re-delivered copy of a record may trail the original, in
-# arrival time, and still be recognised as a copy.
-REDELIVERY_WINDOW = "1 hour"
 
-
-def drop_redeliveries(records: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+def drop_redeliveries(records: DataFrame) -> DataFrame:
     """Remove re-delivered copies (same seq_no) from a record stream.
 
-    Copies repeat the original exactly, arrival time included, so state per
-    seq_no only has to live for `window` of arrival time.
+    There is no watermark: it would also drop new records of a shard that
+    lags behind the others.  So the state grows by one small key a record;
+    the state store keeps it on disk.
     """
-    if records.isStreaming:
-        return records.withWatermark("arrival_ts", window).dropDuplicatesWithinWatermark(["seq_no"])
     return records.dropDuplicates(["seq_no"])
 
 

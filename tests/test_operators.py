@@ -58,10 +58,11 @@ def test_top_k_matches_plain_ranking(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
 
 
-def test_interval_join_strategies_agree(spark):
+def test_interval_join_finds_every_containing_interval(spark):
     base = datetime(2026, 3, 8, tzinfo=timezone.utc)
     points = spark.createDataFrame(
-        [("s1", base + timedelta(minutes=m)) for m in range(0, 600, 7)] + [("s2", base + timedelta(minutes=5))],
+        [("s1", base + timedelta(minutes=m)) for m in range(0, 600, 7)]
+        + [("s2", base + timedelta(minutes=5)), ("s2", base + timedelta(hours=10, milliseconds=200))],
         "key string, ts timestamp",
     )
     intervals = spark.createDataFrame(
@@ -69,24 +70,11 @@ def test_interval_join_strategies_agree(spark):
             ("r1", "s1", base, base + timedelta(hours=2, minutes=30)),
             ("r2", "s1", base + timedelta(hours=2), None),
             ("r3", "s2", base + timedelta(hours=1), base + timedelta(hours=2)),
+            ("r4", "s2", base + timedelta(hours=9), base + timedelta(hours=10, milliseconds=500)),
         ],
         "run string, stream string, start timestamp, end timestamp",
     )
-    broadcast = interval_join(points, intervals, "key", "stream", "ts", "start", "end")
-    bucketed = interval_join(points, intervals, "key", "stream", "ts", "start", "end", broadcast_max_rows=0)
-    cols = ["run", "key", "ts"]
-    a = sorted(map(tuple, broadcast.select(*cols).collect()))
-    b = sorted(map(tuple, bucketed.select(*cols).collect()))
-    assert a == b
-    assert len([r for r in a if r[0] == "r1"]) == len(range(0, 150, 7))
-    assert not [r for r in a if r[0] == "r3"]
-
-
-def test_records_seen_by_run_same_with_either_join(spark):
-    from streamflat.plans import telemetry
-    from tests.conftest import data_dir
-
-    base = data_dir("sf0.01")
-    broadcast = telemetry.records_seen_by_run(spark, base)
-    bucketed = telemetry.records_seen_by_run(spark, base, broadcast_max_rows=0)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, bucketed.collect()))
+    found = [r.run for r in interval_join(points, intervals, "key", "stream", "ts", "start", "end").collect()]
+    assert {run: found.count(run) for run in found} == {
+        "r1": len(range(0, 150, 7)), "r2": len([m for m in range(0, 600, 7) if m >= 120]), "r4": 1,
+    }
