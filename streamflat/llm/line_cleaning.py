@@ -33,9 +33,8 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def is_prose(line: Column) -> Column:
-    """Whether a line passes the punctuation, navigation and boilerplate rules."""
-    words = F.size(_words(line))
+def is_prose(line: Column, words: Column) -> Column:
+    """Whether a line of so many words passes the punctuation, navigation and boilerplate rules."""
     punctuated = (words >= SHORT_LINE) | line.rlike(SENTENCE_END)
     return ((words > 0) & punctuated & (_count(line, SYMBOLS) <= MOST_SYMBOLS * words)
             & (_count(line, SEPARATORS) <= MOST_SEPARATORS * words) & ~((words <= LONG_LINE) & line.rlike(BOILERPLATE)))
@@ -68,13 +67,15 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     text = F.col("text")
     split = (docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
              .withColumns({"words": _words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))}))
+    # Counted once here: within a rule, every mention would split the line again.
+    counted = F.transform("lines", lambda line: F.struct(line.alias("line"), F.size(_words(line)).alias("words")))
     measured = split.select(
         id_col, F.size("words").cast("long").alias("n_words"),
         F.char_length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         _count(text, SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_window_words("words").alias("n_repeat_words"),
-        F.array_join(F.filter("lines", is_prose), "\n").alias("clean_text"))
+        F.array_join(F.filter(counted, lambda x: is_prose(x["line"], x["words"]))["line"], "\n").alias("clean_text"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.char_length(F.translate("clean_text", " \t\n\x0b\f\r", ""))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (left >= (1 - MOST_LOST) * F.col("word_chars"))})
