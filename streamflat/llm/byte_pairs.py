@@ -13,6 +13,7 @@ import tiktoken
 
 # How this vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # has the id after the last of the vocabulary
 CACHED_WORDS = 600_000
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
@@ -30,7 +31,7 @@ def make_room(cache: dict, needed: set) -> None:
 
 
 class BytePairEncoder(dict):
-    """Encodes texts; special tokens named in a text are ordinary text.
+    """Encodes texts; where a text names END_OF_TEXT, it gets that token.
 
     As a dict, it caches the packed ids of words, each with the space before it.
     """
@@ -39,14 +40,15 @@ class BytePairEncoder(dict):
         super().__init__()
         pairs = (line.split() for line in ranks.splitlines() if line)
         tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.encoding = tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks=tokens)
-        self.opens_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.encoding = tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, special_tokens={END_OF_TEXT: max(tokens.values()) + 1},
+                                          mergeable_ranks=tokens)
+        self.opens_word = np.zeros(max(tokens.values()) + 2, bool)
         self.opens_word[[rank for token, rank in tokens.items() if token[:1] == b" "]] = True
 
     def learn(self, words: list[str]) -> None:
         """Encode words into the cache, all in one text; a token that starts
         with a space starts the next word."""
-        ids = np.array(self.encoding.encode_ordinary("".join(" " + word for word in words)), "<u4")
+        ids = np.array(self.encoding.encode("".join(" " + word for word in words), allowed_special="all"), "<u4")
         cuts = [*(np.flatnonzero(self.opens_word[ids]) * 4).tolist(), 4 * len(ids)]
         content = ids.tobytes()
         self.update((word, content[a:b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
@@ -62,7 +64,7 @@ class BytePairEncoder(dict):
         needed = {word for words in split for word in words[1:]}
         make_room(self, needed)
         self.learn(sorted(needed - self.keys()))
-        return [packed(self.encoding.encode_ordinary(words[0])) + b"".join(map(self.__getitem__, words[1:])) for words in split]
+        return [packed(self.encoding.encode(words[0], allowed_special="all")) + b"".join(map(self.__getitem__, words[1:])) for words in split]
 
 
 @lru_cache(maxsize=2)

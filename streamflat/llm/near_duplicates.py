@@ -27,7 +27,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 20, 4  # misses a pair of similarity 0.8 once in 38,000 times
 SLOTS = BANDS * ROWS
 LEAST_AGREEING = 48  # slots; texts of similarity 0.8 agree in 64 on average, and in fewer than 48 once in 20,000 times
-ORDERS = 4  # of leaders
+BLOCK_TEXTS, BLOCK_RUNS = 1_000, 80_000  # compared at a time
 
 WORDS = re.compile(rb"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -109,16 +109,20 @@ def similarity(a: str, b: str) -> float:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `copy` (equal for texts of the same words), `bands`, and `slots`, a
-    byte of every slot.  All but the id are null for texts without words."""
-    @F.pandas_udf("copy binary, bands array<long>, slots binary")
+    """`doc_id`, `copy` (equal for texts of the same words), `bands`, `slots`, a byte
+    of every slot, and `size`, the number of different runs.  All but the id are
+    null for texts without words."""
+    @F.pandas_udf("copy binary, bands array<long>, slots binary, size long")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for words in map(words_of, texts):
-            winners = signature(*runs(words)) if words else None
-            rows.append((blake2b(b" ".join(words), digest_size=16).digest(), bands(winners), winners.astype(np.uint8).tobytes())
-                        if words else (None, None, None))
-        return pd.DataFrame(rows, columns=["copy", "bands", "slots"])
+            if not words:
+                rows.append((None, None, None, None))
+                continue
+            hashes, weights = runs(words)
+            winners = signature(hashes, weights)
+            rows.append((blake2b(b" ".join(words), digest_size=16).digest(), bands(winners), winners.astype(np.uint8).tobytes(), len(hashes)))
+        return pd.DataFrame(rows, columns=["copy", "bands", "slots", "size"]).astype({"size": "Int64"})
 
     return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
@@ -142,39 +146,92 @@ def verified(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
     return keep(beside(likely, docs.select("doc_id", "text")).where(alike("of_a", "of_b")).select("a", "b"), "links")
 
 
+def most_alike(*blocks: list) -> list[tuple[int, int]]:
+    """Pairs of texts from two blocks, of different groups, that may be SIMILAR.
+
+    Let a and b be the weights of two texts' runs, at least 1 each.  Their
+    similarity is at most the sum of max(a, b) over shared runs relative to that
+    over all runs, and max(a, b) at most a + b - 1.  The sums of a, of b and of 1
+    over shared runs are products of matrices, which serve all pairs at once.
+    """
+    ids, groups = ([np.array([text[name] for text in block], np.int64) for block in blocks] for name in ("doc_id", "group"))
+    hashes = [np.frombuffer(b"".join(text["runs"] for text in block), np.uint64) for block in blocks]
+    weights = [np.frombuffer(b"".join(text["weights"] for text in block), np.float32) for block in blocks]
+    owners = [np.repeat(np.arange(len(block)), [len(text["runs"]) // 8 for text in block]) for block in blocks]
+    totals = [np.bincount(owner, weight, len(block)) for owner, weight, block in zip(owners, weights, blocks)]
+    every, shared = np.intersect1d(*hashes), np.zeros((3, len(ids[0]), len(ids[1])), np.float32)
+    for i in range(0, len(every), 4096):
+        some, sides = every[i:i + 4096], []
+        for found, weight, owner, block in zip(hashes, weights, owners, blocks):
+            at = np.minimum(np.searchsorted(some, found), len(some) - 1)
+            known = some[at] == found
+            side = np.zeros((len(block), len(some)), np.float32)
+            side[owner[known], at[known]] = weight[known]
+            sides += [side, (side > 0).astype(np.float32)]
+        shared += sides[0] @ sides[3].T, sides[1] @ sides[2].T, sides[1] @ sides[3].T
+    bound = (shared[0] + shared[1] - shared[2]) / (totals[0][:, None] + totals[1] - shared[2])
+    first, second = np.nonzero((groups[0][:, None] != groups[1]) & (bound >= SIMILAR - 1e-4))
+    return [(max(pair), min(pair)) for pair in zip(ids[0][first].tolist(), ids[1][second].tolist())]
+
+
+def pairs_apart(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` of texts that share a leader, but no group, and may be SIMILAR.
+
+    `members` holds `leader`, `doc_id`, `group`, `size` and `apart`, whether the
+    text is in another group than its leader.  Texts of a leader are dealt into
+    blocks of bounded size, and every block of texts apart is compared with all
+    blocks of the leader, so that rows and tasks stay few for large groups.
+    """
+    @F.pandas_udf("runs binary, weights binary")
+    def vector(texts: pd.Series) -> pd.DataFrame:
+        found = (runs(words_of(text)) for text in texts)
+        return pd.DataFrame([(hashes.tobytes(), weights.astype(np.float32).tobytes()) for hashes, weights in found], columns=["runs", "weights"])
+
+    compare = F.udf(most_alike, "array<struct<a: long, b: long>>", useArrow=False)
+    totals = members.groupBy("leader", "apart").agg(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_RUNS).alias("blocks"))
+    dealt = (members.join(totals, ["leader", "apart"])
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil("blocks"))).drop("blocks"))
+    texts = dealt.join(docs.select("doc_id", "text"), "doc_id").withColumn("v", vector("text"))
+    blocks = keep(texts.groupBy("leader", "apart", "block")
+                  .agg(F.collect_list(F.struct("doc_id", "group", "v.runs", "v.weights")).alias("texts")), "blocks")
+    names = blocks.select("leader", "apart", "block")
+    meet = (names.where("apart").drop("apart").withColumnRenamed("block", "first").join(names, "leader")
+            .where("NOT apart OR first <= block"))
+    firsts = blocks.where("apart").select("leader", F.col("block").alias("first"), F.col("texts").alias("others"))
+    both = meet.join(blocks, ["leader", "apart", "block"]).join(firsts, ["leader", "first"])
+    return both.select(F.explode(compare("others", "texts")).alias("pair")).select("pair.*").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """`doc_id` and `group_id`, the least id of the document's group.
 
     Groups are connected by links between texts of at least SIMILAR.  Texts of
     the same words are joined first and go on as one.  In every band each text
-    is then compared with the leader of its bucket, chosen by one of several
-    orders.  That joins a large group of copies with a few comparisons each.
-    Texts of a bucket that are still in different groups are compared with each
-    other if a second band agrees.  Texts without words are groups of their own.
+    is then compared with the leader of its bucket, the one that shares bands with
+    most texts: in a large group of copies that is the text they come from.
+    Texts in other groups than their leader are compared with all its other texts,
+    in blocks.  Texts without words are groups of their own.
     `doc_id` should be unique; rows that repeat one are treated alike.
     """
     docs = docs.where("doc_id IS NOT NULL")
     sketched = keep(sketches(docs), "sketches")
     copies = keep(sketched.where("copy IS NOT NULL").groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
-    distinct = keep(sketched.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct")
+    distinct = keep(sketched.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct")
     placed = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    order = F.struct(F.xxhash64("doc_id", F.pmod("bucket", F.lit(ORDERS))), "doc_id")
-    leaders = placed.groupBy("bucket").agg(F.min(order)["doc_id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = keep(placed.join(leaders, "bucket"), "buckets")
-    pairs = shared.where("doc_id != leader").select(F.greatest("leader", "doc_id").alias("a"), F.least("leader", "doc_id").alias("b")).distinct()
-    links = verified(pairs, distinct, docs)
+    shared = keep(placed.join(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"), "buckets")
+    central = shared.join(shared.groupBy("doc_id").agg(F.struct(F.sum("n"), -F.col("doc_id")).alias("rank")), "doc_id")
+    leaders = central.groupBy("bucket").agg(F.max_by("doc_id", "rank").alias("leader"))
+    led = keep(shared.join(leaders, "bucket").where("doc_id != leader").select("leader", "doc_id").distinct(), "led")
+    links = verified(led.select(F.greatest("leader", "doc_id").alias("a"), F.least("leader", "doc_id").alias("b")).distinct(), distinct, docs)
     found = components(links)
 
-    # Buckets of two are done; in larger ones, look for texts apart from their leader's group.
-    grouped = (shared.where("n > 2").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = (led.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("group", F.coalesce("component", "doc_id")).drop("component")
                .join(found.withColumnRenamed("node", "leader"), "leader", "left")
-               .withColumn("apart", F.col("group") != F.coalesce("component", "leader")).where("apart OR doc_id != leader"))
-    grouped = keep(grouped.join(distinct.select("doc_id", "bands"), "doc_id").select("bucket", "doc_id", "group", "apart", "bands"), "grouped")
-    apart = grouped.where("apart").drop("apart").toDF("bucket", "a", "group_a", "bands_a")
-    pairs = (grouped.join(apart, "bucket").where("group != group_a AND (NOT apart OR doc_id < a) AND size(array_intersect(bands, bands_a)) > 1")
-             .select("a", F.col("doc_id").alias("b")).distinct())
-    found = components(links.union(verified(pairs, distinct, docs)))
+               .withColumn("apart", F.col("group") != F.coalesce("component", "leader")).drop("component"))
+    open_ = members.groupBy("leader").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("any AND n > 1").select("leader")
+    members = keep(members.join(open_, "leader").join(distinct.select("doc_id", "size"), "doc_id"), "members")
+    found = components(links.union(verified(pairs_apart(members, docs), distinct, docs)))
 
     first = sketched.join(copies.where("n > 1").drop("n"), "copy", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     return (first.join(found.withColumnRenamed("node", "first"), "first", "left")

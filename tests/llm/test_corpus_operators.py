@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from streamflat.llm import (
-    licenses, line_cleaning, near_duplicates, packing, pieces, pseudonyms, quality, search, toxicity, warc,
+    byte_pairs, licenses, line_cleaning, near_duplicates, packing, pieces, pseudonyms, quality, search, toxicity, warc,
 )
 from streamflat.llm.components import components
 
@@ -44,10 +44,17 @@ def vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def test_named_special_tokens_get_their_ids():
+    texts = ["a <|endoftext|> b  <|endoftext|>c<|endoftext|>", "<|endoftext|>", "x <|endoftext|>", " <|endoftext|> y"]
+    with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
+        found = byte_pairs.BytePairEncoder(file.read()).encode(texts)
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_places_every_token_once(odd, none):
     rows = packing.packed(odd, vocabulary("byte_bpe_50k.tiktoken")).collect()
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = []
     for doc_id, text in ODD:
         ids, at = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4"), 0
@@ -132,6 +139,23 @@ def test_quality_learns_without_bad_examples(spark, odd):
     assert all(0 <= r[0] <= 1 for r in odd.select(score("text")).collect())
 
 
+def test_blocks_keep_every_similar_pair():
+    random, blocks = np.random.default_rng(5), ([], [])
+    texts = {}
+    for i in range(80):
+        words = [f"s{x}" for x in range(100)]
+        for at in random.integers(0, 100, random.integers(0, 7)):
+            words[at] = f"new{random.integers(0, 9)}"
+        texts[i] = " ".join(words)
+        hashes, weights = near_duplicates.runs(near_duplicates.words_of(texts[i]))
+        blocks[i % 2].append({"doc_id": i, "group": i // 8, "runs": hashes.tobytes(),
+                              "weights": weights.astype(np.float32).tobytes()})
+    pairs = {(a, b) for a in texts for b in texts if a > b and a % 2 != b % 2 and a // 8 != b // 8}
+    alike = {(a, b) for a, b in pairs if near_duplicates.similarity(texts[a], texts[b]) >= near_duplicates.SIMILAR}
+    found = set(near_duplicates.most_alike(*blocks))
+    assert alike <= found <= pairs and len(found) < 1.1 * len(alike) + 5 < len(pairs)
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, none):
     random, texts = np.random.default_rng(3), []
     for i in range(120):
@@ -139,8 +163,15 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
         if i % 4:
             words[random.integers(0, 80)] = f"new{i}"
         texts.append((i, " ".join(words)))
+    source = [f"s{x}" for x in range(100)]
+    for i in range(120, 180):
+        words = list(source)
+        for at in random.integers(0, 100, random.integers(0, 9)):
+            words[at] = f"new{random.integers(0, 40)}"
+        texts.append((i, " ".join(words)))
     links = [(a, b) for a, x in texts for b, y in texts if a < b and near_duplicates.similarity(x, y) >= near_duplicates.SIMILAR]
     group = {i: i for i, _ in texts}
+    assert len(links) > 200
     for _ in texts:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
