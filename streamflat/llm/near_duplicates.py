@@ -58,24 +58,29 @@ def runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def signature(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The run that arrives first in each slot.  A run stops sending arrivals once
-    its last came after the first arrivals of all slots."""
-    times, winners = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
-    live, reached = np.arange(len(hashes)), np.zeros(len(hashes))
-    several, turn = max(1, 8 * SLOTS // max(1, len(hashes))), 0
-    while len(live):
-        turns = _mix(np.arange(turn + 1, turn + several + 1, dtype=np.uint64))
-        random = _mix(hashes[live, None] + turns)
-        waits = -np.log(((random >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weights[live, None]
-        arrivals = reached[live, None] + np.cumsum(waits, axis=1)
-        slots = (((random & np.uint64(0x7FF)) * np.uint64(SLOTS)) >> np.uint64(11)).astype(np.int64)
-        first = arrivals < times[slots]
-        at, slot, run = arrivals[first], slots[first], np.broadcast_to(hashes[live, None], arrivals.shape)[first]
-        order = np.argsort(-at, kind="stable")  # the earliest is written last
-        times[slot[order]], winners[slot[order]] = at[order], run[order]
-        reached[live] = arrivals[:, -1]
-        live = live[reached[live] < times.max()]
-        turn += several
-    return winners
+    its last came after the first arrivals of all slots.  Arrivals are drawn up to
+    a horizon that almost always fills all slots, and again up to a later one if not."""
+    horizon = 8 * SLOTS / weights.sum()
+    while True:
+        times, winners = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
+        live, rates, reached, turn = hashes, weights, np.zeros(len(hashes)), 0
+        several = int(horizon + 2 * horizon**0.5) + 1
+        while len(live):
+            random = _mix(live[:, None] + _mix(np.arange(turn + 1, turn + several + 1, dtype=np.uint64)))
+            waits = -np.log(((random >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / rates[:, None]
+            arrivals = reached[:, None] + np.cumsum(waits, axis=1)
+            near = np.flatnonzero(arrivals < horizon)
+            at, drawn, run = arrivals.ravel()[near], random.ravel()[near], live[near // several]
+            slot = (((drawn & np.uint64(0x7FF)) * np.uint64(SLOTS)) >> np.uint64(11)).astype(np.int64)
+            order = np.argsort(-at, kind="stable")  # the earliest is written last
+            order = order[at[order] < times[slot[order]]]
+            times[slot[order]], winners[slot[order]] = at[order], run[order]
+            going = np.flatnonzero(arrivals[:, -1] < min(horizon, times.max()))
+            live, rates, reached = live[going], rates[going], arrivals[going, -1]
+            turn += several
+        if times.max() < np.inf:
+            return winners
+        horizon *= 2
 
 
 def bands(winners: np.ndarray) -> list[int]:
@@ -222,6 +227,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     central = shared.join(shared.groupBy("doc_id").agg(F.struct(F.sum("n"), -F.col("doc_id")).alias("rank")), "doc_id")
     leaders = central.groupBy("bucket").agg(F.max_by("doc_id", "rank").alias("leader"))
     led = keep(shared.join(leaders, "bucket").where("doc_id != leader").select("leader", "doc_id").distinct(), "led")
+    # Only these texts are compared: one pass gathers them, and later joins don't shuffle the corpus.
+    compared = led.select("doc_id").union(led.select("leader")).distinct()
+    docs = keep(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi"), "compared")
     links = verified(led.select(F.greatest("leader", "doc_id").alias("a"), F.least("leader", "doc_id").alias("b")).distinct(), distinct, docs)
     found = components(links)
 
@@ -231,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .withColumn("apart", F.col("group") != F.coalesce("component", "leader")).drop("component"))
     open_ = members.groupBy("leader").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("any AND n > 1").select("leader")
     members = keep(members.join(open_, "leader").join(distinct.select("doc_id", "size"), "doc_id"), "members")
-    found = components(links.union(verified(pairs_apart(members, docs), distinct, docs)))
+    found = components(found.toDF("a", "b").union(verified(pairs_apart(members, docs), distinct, docs)))
 
     first = sketched.join(copies.where("n > 1").drop("n"), "copy", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     return (first.join(found.withColumnRenamed("node", "first"), "first", "left")
