@@ -24,16 +24,30 @@ ROUNDS = 8
 KEY_SETTING = "spark.streamflat.pseudonymKey"
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
-VALUES = re.compile(r"""
+# Usual groupings of card numbers, which leave out a number that follows.
+CARD = r"""(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -](?:\d{4}[ -]\d{3}|\d{1,4})|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3})
+    (?=[^\w-]|-\d{1,4}(?![\w-])|\Z)"""
+# Phone numbers of countries where all have the same length, which tells where they end.
+PHONE = r"""\+(?:(?:1|7|30|44|52|57|9[0128])(?:[ .-]?\(\d\))?(?:[ .()-]{0,2}\d){10}
+    | (?:27|31|33|34|40|41|48|56|61|94|351|380|420|421)(?:[ .-]?\(\d\))?(?:[ .()-]{0,2}\d){9}
+    | (?:45|47|65|852)(?:[ .()-]{0,2}\d){8})"""
+# An address, a date, a time or a social security number.
+OTHER = r"(?:\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)|\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4}|\d\d?[:/]\d|\d{3}-\d\d-\d{4})"
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+LONGEST_PHONE = 15  # digits
+VALUES = re.compile(rf"""
     (?<![\w.+-])(?:
-      (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w-]|\.\d)
-    | (?P<date>\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4})(?![\w-]|[./]\d)
-    | (?P<social>\d{3}-\d\d-\d{4})(?![\w-])
-    | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\)\ ?\d{3}-\d{4})(?![\w-])
-    | (?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
-    | (?P<account>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)(?!\w)
+      (?P<address>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w-]|\.\d)
+    | (?P<date>\d{{4}}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{{4}})(?![\w-]|[./]\d)
+    | (?P<social>\d{{3}}-\d\d-\d{{4}})(?![\w-])
+    | (?P<phone>{PHONE}|\+\d{{10,15}}|\(\d{{3}}\)\ ?\d{{3}}-\d{{4}}
+        | \+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?:[.-]?|\ (?!{OTHER}))\d{{2,4}}){{2,4}})(?![\w-])
+    | (?P<card>{CARD})
+    | (?P<grouped>(?!\d(?:[ -]?\d){{0,11}}[ -]{CARD})\d(?:[ -]?\d){{12,18}})(?![\w-])
+    | (?P<account>[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?)(?!\w)
     )
-    | (?P<secret>(?i:token|secret|password|api_?key)\s*[=:]\s*["']?[0-9A-Za-z]{16,})""", re.VERBOSE)
+    | (?P<secret>(?i:token|secret|password|api_?key)\s*[=:]\s*["']?[0-9A-Za-z]{{16,}})""", re.VERBOSE)
+AMID = re.compile(r"(?:\d+[ -]){3}\Z")
 DIGIT = re.compile(r"\d")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -124,15 +138,27 @@ class Pseudonyms:
 
     def phone(self, text: str) -> str:
         country = len(DIGIT.findall(re.split(r"[ .(-]", text)[0])) if text[0] == "+" else 0
-        return self.digits(text, "phone", keep=country if country <= 3 else 1)
+        return self.digits(text, "phone", keep=country if country <= 3 else len(COUNTRY.match(text).group()) - 1)
 
     def card(self, text: str) -> str:
-        """Issuer digit kept, check digit worked out anew."""
+        """Issuer digit kept, check digit worked out anew.  No card starts with 20,
+        as years do.  Of a longer number the first 16 digits are a valid card in the
+        pseudonym only if they were in the text, so that `ends` treats both alike."""
+        def valid(number: str) -> bool:
+            return number[0] in "23456" and number[:2] != "20" and check_sum(number) % 10 == 0
+
         number = "".join(DIGIT.findall(text))
-        if number[0] not in "23456" or check_sum(number) % 10:
+        if not valid(number):
             return text
-        new = self.digits(text, "card", keep=1, last=-1)
-        return new[:-1] + str(-check_sum("".join(DIGIT.findall(new[:-1])) + "0") % 10)
+        short = valid(number[:16])
+        while True:
+            text = self.digits(text, "card", keep=1, last=-1)[:-1]
+            text += str(-check_sum("".join(DIGIT.findall(text)) + "0") % 10)
+            number = "".join(DIGIT.findall(text))
+            if valid(number) and valid(number[:16]) == short:
+                return text
+
+    grouped = card  # in any other way
 
     def account(self, text: str) -> str:
         """International bank account numbers: country kept, check digits anew."""
@@ -157,26 +183,52 @@ class Pseudonyms:
     def email(self, text: str) -> str:
         return self.characters(text, "email")
 
+    def replace_values(self, text: str) -> tuple[str, int]:
+        """As `replace`, without e-mail addresses.  Where no value is valid, the
+        search goes on behind the first group, as a number may stand before a value.
+        Cards in unusual groups are not looked for behind three other numbers: in
+        tables, too many would be valid by chance."""
+        parts, done, at = [], 0, 0
+        while match := VALUES.search(text, at):
+            start, found = match.start(), match.group()
+            at = start + len(found.split(" ")[0])
+            if match.lastgroup == "grouped" and AMID.search(text, max(done, start - 40), start):
+                continue
+            for end in ends(match.lastgroup, found):
+                new = getattr(self, match.lastgroup)(found[:end])
+                if new != found[:end]:
+                    parts += [text[done:start], new]
+                    done = at = start + end
+                    break
+        return "".join([*parts, text[done:]]), len(parts) // 2
+
     def replace(self, text: str | None) -> tuple[str | None, int]:
         """The text with its values replaced, and how many were."""
         if not text:
             return text, 0
         count = 0
-
-        def new(match: re.Match) -> str:
-            nonlocal count
-            value = getattr(self, match.lastgroup)(match.group())
-            count += value != match.group()
-            return value
-
         if DIGIT.search(text):
-            text = VALUES.sub(new, text)
+            text, count = self.replace_values(text)
         if "@" in text:
             text, found = EMAIL.subn(lambda match: self.email(match.group()), text)
             count += found
         return text, count
 
 
+def ends(kind: str, found: str) -> list[int]:
+    """Where a value may end, likeliest first: a number that follows can look like
+    one more group of it."""
+    if kind not in ("phone", "card", "grouped", "account"):
+        return [len(found)]
+    groups = [match.start() for match in re.finditer(r"[ .-]|\Z", found)]
+    if kind == "account":
+        return [end for end in reversed(groups) if end >= 15]
+    sizes = {len(DIGIT.findall(found[:end])): end for end in groups}
+    if kind in ("card", "grouped"):
+        return [*([sizes[16]] if 16 in sizes else []), len(found)]
+    return [max((end for size, end in sizes.items() if 7 <= size <= LONGEST_PHONE), default=len(found))]
+
+
 def check_sum(number: str) -> int:
     """Luhn sum of a card number; a valid one is a multiple of 10."""
     doubled = [2 * int(c) for c in number[-2::-2]]

@@ -234,6 +234,19 @@ def test_pseudonyms_keep_formats_and_round_trip(spark, odd):
     assert all(r.text == r.new for r in kept)
 
 
+def test_pseudonyms_do_not_depend_on_the_values_beside():
+    # Made-up values, each followed by every other and by plain numbers.
+    values = ["+1 (826) 555-4081", "+44 20 7946 0958", "(826) 555-4081", "4539 5787 6362 1486", "4539-5787-6362-1486", "4539578763621486",
+              "3782 822463 10005", "45 39 57 87 63 62 14 86", "190.137.223.204", "2024-02-29", "123-45-6789", "BE68 5390 0754 7034"]
+    names, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", restore=True)
+    alone = {value: names.replace(value)[0] for value in values} | {number: number for number in ("7", "123", "12/27", "2024", "12345")}
+    assert all(alone[value] != value for value in values)
+    for first in alone:
+        for second in alone:
+            changed = names.replace(f"{first} {second}")[0]
+            assert changed == f"{alone[first]} {alone[second]}" and back.replace(changed)[0] == f"{first} {second}"
+
+
 def test_line_cleaning_counts_and_drops(spark, odd, none):
     import re
     from collections import Counter
