@@ -38,7 +38,7 @@ LONGEST_PHONE = 15  # digits
 VALUES = re.compile(rf"""
     (?<![\w.+-])(?:
       (?P<address>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w-]|\.\d)
-    | (?P<date>\d{{4}}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{{4}})(?![\w-]|[./]\d)
+    | (?P<date>\d{{4}}-\d\d-\d\d|\d\d?(?P<mark>[/.])\d\d?(?P=mark)\d{{4}})(?![\w-]|[./]\d)
     | (?P<social>\d{{3}}-\d\d-\d{{4}})(?![\w-])
     | (?P<phone>{PHONE}|\+\d{{10,15}}|\(\d{{3}}\)\ ?\d{{3}}-\d{{4}}
         | \+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?:[.-]?|\ (?!{OTHER}))\d{{2,4}}){{2,4}})(?![\w-])

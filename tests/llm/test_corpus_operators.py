@@ -247,6 +247,12 @@ def test_pseudonyms_do_not_depend_on_the_values_beside():
             assert changed == f"{alone[first]} {alone[second]}" and back.replace(changed)[0] == f"{first} {second}"
 
 
+def test_pseudonyms_leave_dates_of_mixed_separators():
+    names = pseudonyms.Pseudonyms(b"key")
+    assert names.replace("1/2.2020 and 1.2/2020") == ("1/2.2020 and 1.2/2020", 0)
+    assert names.replace("1/2/2020 and 1.2.2020")[1] == 2
+
+
 def test_line_cleaning_counts_and_drops(spark, odd, none):
     import re
     from collections import Counter
