@@ -47,6 +47,7 @@ VALUES = re.compile(rf"""
     | (?P<account>[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?)(?!\w)
     )
     | (?P<secret>(?i:token|secret|password|api_?key)\s*[=:]\s*["']?[0-9A-Za-z]{{16,}})""", re.VERBOSE)
+ASSIGNED = re.compile(r"""[=:]\s*["']?[0-9A-Za-z]{16}""")  # as every secret is
 AMID = re.compile(r"(?:\d+[ -]){3}\Z")
 DIGIT = re.compile(r"\d")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
@@ -207,7 +208,7 @@ class Pseudonyms:
         if not text:
             return text, 0
         count = 0
-        if DIGIT.search(text):
+        if DIGIT.search(text) or ASSIGNED.search(text):
             text, count = self.replace_values(text)
         if "@" in text:
             text, found = EMAIL.subn(lambda match: self.email(match.group()), text)

@@ -253,6 +253,14 @@ def test_pseudonyms_leave_dates_of_mixed_separators():
     assert names.replace("1/2/2020 and 1.2.2020")[1] == 2
 
 
+def test_pseudonyms_of_secrets_without_digits():
+    # A made-up password.
+    text = "password = CorrectHorseBatteryStaple"
+    names = pseudonyms.Pseudonyms(b"key")
+    changed, count = names.replace(text)
+    assert count == 1 and changed != text and names.replace(text + " 7")[0] == changed + " 7"
+
+
 def test_line_cleaning_counts_and_drops(spark, odd, none):
     import re
     from collections import Counter
