@@ -73,6 +73,13 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return weights(slice(None))
 
 
+def lessons(docs: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+    """The training rows in one partition, in an order that doesn't depend on the
+    input's.  Documents are read and joined in parallel; only these rows move."""
+    rows = training_rows(docs, labels, target, TRAINING_ROWS).repartition(1)
+    return rows.sortWithinPartitions("doc_id", "label", "text")
+
+
 def train(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> np.ndarray:
     """Fit on at most TRAINING_ROWS labelled texts, in one task of their own.
 
@@ -82,15 +89,13 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> np.ndarr
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, truth = [], []
         for batch in batches:
-            batch = batch.sort_values("doc_id", kind="stable")
             found += [features(text) for text in batch["text"]]
             truth += batch["label"].tolist()
         weights = fit(found, np.array(truth))
         at = np.flatnonzero(weights)
         yield pd.DataFrame({"feature": at, "weight": weights[at]})
 
-    rows = training_rows(docs, labels, target, TRAINING_ROWS).coalesce(1)
-    learned = rows.mapInPandas(run, "feature long, weight double").toPandas()
+    learned = lessons(docs, labels, target).mapInPandas(run, "feature long, weight double").toPandas()
     weights = np.zeros((1 << HASH_BITS) + 1)
     weights[learned["feature"]] = learned["weight"]
     return weights

@@ -5,6 +5,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -127,6 +129,17 @@ def test_toxicity_learns_the_marked_words(spark, odd):
     assert {r[0] for r in odd.select(untaught("text")).collect()} == {0.5}
 
 
+def test_training_rows_are_read_in_parallel(spark):
+    @F.udf("string")
+    def task(text):
+        return str(TaskContext.get().partitionId())
+
+    docs = table(spark, [(i, prose(i)) for i in range(100)]).repartition(4).withColumn("text", task("text"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    rows = toxicity.lessons(docs, labels, "toxic")
+    assert rows.rdd.getNumPartitions() == 1 and len({r.text for r in rows.collect()}) == 4
+
+
 def test_quality_learns_without_bad_examples(spark, odd):
     def text(i):
         return prose(i) if i % 5 else prose(i).replace(" ", " ### $$ ")
