@@ -53,7 +53,7 @@ class NoticeSearch:
     """Finds phrases and notices in texts."""
 
     def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        self.phrases = [(re.compile(b"(?<= )" + re.escape(phrase.encode()) + b"(?= )"), label) for phrase, label in phrases.items()]
+        self.phrases = [(phrase.encode(), re.compile(b"(?<= )" + re.escape(phrase.encode()) + b"(?= )"), label) for phrase, label in phrases.items()]
         self.fuzzy = {notice: regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(notice.encode(), literal_spaces=True), allowed_errors(notice)))
                       for notice in notices}
         self.notices = notices
@@ -73,7 +73,7 @@ class NoticeSearch:
         found = WORDS.findall((text or "").encode("utf-8", "surrogatepass").lower())
         line = b" " + b" ".join(found) + b" "
         named = [(label, line.count(b" ", 0, match.start()) - 1)
-                 for pattern, label in self.phrases if b"license" in line for match in pattern.finditer(line)]
+                 for phrase, pattern, label in self.phrases if phrase in line for match in pattern.finditer(line)]
         return len(found), sorted(named, key=lambda place: place[::-1]), self.fuzzy_notices(line)
 
     def fuzzy_notices(self, line: bytes) -> list[tuple]:

@@ -117,6 +117,12 @@ def test_license_notices_with_errors(spark, odd, none):
     assert licenses.license_notices(odd).count() == len(ODD) and licenses.license_notices(none).collect() == []
 
 
+def test_license_phrases_of_any_words(spark):
+    docs = table(spark, [(1, "In the public domain."), (2, "republic domain")])
+    found = {r.doc_id: r.phrases for r in licenses.license_notices(docs, {"public domain": "free"}).collect()}
+    assert [tuple(p) for p in found[1]] == [("free", 2)] and found[2] == []
+
+
 def test_toxicity_learns_the_marked_words(spark, odd):
     texts = [(i, prose(i) + (" you rotten fool" if i % 4 == 0 else "")) for i in range(600)]
     docs = table(spark, texts)
