@@ -29,9 +29,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the least id of every group of near-duplicates."""
-    others = near_duplicates.near_duplicate_groups(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the least id of every group of near-duplicates; one row
+    of it, also if ids repeat or are missing."""
+    rows = near_duplicates.numbered(docs)
+    others = near_duplicates.row_groups(rows).where("_row != group").select("_row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

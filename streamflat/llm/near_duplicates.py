@@ -216,7 +216,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     most texts: in a large group of copies that is the text they come from.
     Texts in other groups than their leader are compared with all its other texts,
     in blocks.  Texts without words are groups of their own.
-    `doc_id` should be unique; rows that repeat one are treated alike.
+    `doc_id` should be unique; rows that repeat one are treated alike, and rows
+    without one are left out.  `numbered` gives such rows ids of their own.
     """
     docs = docs.where("doc_id IS NOT NULL")
     sketched = keep(sketches(docs), "sketches")
@@ -246,6 +247,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.coalesce("component", "first").alias("group_id")))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, unique and in the order of `doc_id`, rows without one last.
+    It is the id itself unless ids are missing or repeat."""
+    odd = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+    if odd.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(0))
+    return keep(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def row_groups(rows: DataFrame) -> DataFrame:
+    """`_row` and `group`, the first row of the row's group, for `numbered` documents."""
+    return near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "group")
+
+
+def groups_of_all(docs: DataFrame) -> DataFrame:
+    """As `near_duplicate_groups`, also for documents without an id.  Their group
+    has the least id in it too, and null if no document in it has one."""
+    if docs.where("doc_id IS NULL").isEmpty():
+        return near_duplicate_groups(docs)
+    rows = numbered(docs)
+    ids = rows.select("_row", "doc_id")
+    return row_groups(rows).join(ids, "_row").join(ids.toDF("group", "group_id"), "group").select("doc_id", "group_id")
+
+
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(read_corpus(spark, base))
+    return groups_of_all(read_corpus(spark, base))

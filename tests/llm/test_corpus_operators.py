@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from streamflat.llm import (
     byte_pairs, licenses, line_cleaning, near_duplicates, packing, pieces, pseudonyms, quality, search, toxicity, warc,
 )
@@ -199,6 +200,14 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert near_duplicates.near_duplicate_groups(none).collect() == []
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    docs = table(spark, [(None, prose(1)), (None, prose(1)), (3, prose(2)), (3, prose(2)), (4, prose(2)), (None, prose(2)), (5, prose(3))])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(prose(1), None), (prose(2), 3), (prose(3), 5)])
+    groups = near_duplicates.groups_of_all(docs).collect()
+    assert sorted(map(str, map(tuple, groups))) == sorted(map(str, [(None, None)] * 2 + [(3, 3)] * 2 + [(4, 3), (None, 3), (5, 5)]))
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
