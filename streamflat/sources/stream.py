@@ -6,9 +6,11 @@ Kafka or Kinesis sources plug in through `fmt` and `options`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 
 def stream_scan(
@@ -44,11 +46,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
 
-def start_at(records: DataFrame, cutoff_ts) -> DataFrame:
-    """Keep only files that landed at or after `cutoff_ts`.
+def from_latest(backlog: DataFrame, run: Callable[[DataFrame], StreamingQuery], checkpoint: str) -> None:
+    """Put a new job of the file source at the latest position.
 
-    The file source has no "latest" position, so a fresh job that must skip
-    what is already there filters on the file's modification time.  Store the
-    cutoff with the job so that a restart reuses it.
+    The file source has no such option, as Kafka's `startingOffsets` is.  So the job
+    first runs over `backlog`, the stream of all files that are there, without
+    reading any: that notes them in the job's own checkpoint as done.  `run`
+    starts the job on a stream, and must stop when that is drained.  A mark beside
+    the checkpoint's own files tells a restart that this is done, so files that
+    land while the job is down are read.
     """
-    return records.where(F.col("_metadata.file_modification_time") >= F.lit(cutoff_ts).cast("timestamp"))
+    spark = backlog.sparkSession
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/started-at-latest")
+    store = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(mark):
+        return
+    # A condition on the files themselves, so they are left out before they are opened.
+    query = run(backlog.where("_metadata.file_size < 0"))
+    query.awaitTermination()
+    store.create(mark).close()

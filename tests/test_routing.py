@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-from datetime import datetime, timezone
-
 from pyspark.sql import functions as F
 
 from streamflat.operators import routing
-from streamflat.sources.stream import start_at
 
 
 def events(spark):
@@ -59,15 +55,6 @@ def test_describe_schema(spark):
     assert rows == [(1, "id", "bigint"), (2, "s.x", "string"), (3, "s.y", "int")]
 
 
-def test_start_position_filters_on_file_time(spark):
-    df = spark.createDataFrame([(1,)], "seq_no long")
-    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/landed"
-    df.write.parquet(folder)
-    landed = spark.read.parquet(folder)
-    assert start_at(landed, datetime(2000, 1, 1, tzinfo=timezone.utc)).count() == 1
-    assert start_at(landed, datetime(2999, 1, 1, tzinfo=timezone.utc)).count() == 0
-
-
 def test_case_folded_fields(spark):
     from streamflat.plans.schemas import fold_column_case_fields
     from streamflat.session import prepare_session
