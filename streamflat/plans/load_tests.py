@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamflat.functions import json as J
 from streamflat.operators.intervals import interval_join
 from streamflat.plans import metrics as M
 from streamflat.session import prepare_session
-from streamflat.sources.tables import PRODUCER_LOGS, read_table
+from streamflat.sources.tables import PRODUCER_LOGS, STREAM_PROGRESS_REPORTS, read_table
 
 # One step block: four consecutive lines, the last one optional.
 STEP_BLOCK = r"(?m)^Status: [^\n]*\nArgs: [^\n]*\nStart Time: [^\n]*(?:\nEnd Time: [^\n]*)?"
@@ -83,6 +84,37 @@ def run_ledger(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def micro_batches(reports: DataFrame) -> DataFrame:
+    """One row per micro-batch that a streaming query reported: its last report's start,
+    input rows, trigger time, speed and rows of state.  What the report lacks is null."""
+    doc = F.col("doc")
+    parsed = J.parsed_once(reports, ["report_id", "app_id", "stream_name"], {"doc": J.parse_document(F.col("report"))})
+    state = F.transform(J.field(doc, "stateOperators").try_cast("array<variant>"), lambda o: F.try_variant_get(o, "$.numRowsTotal", "bigint"))
+    fields = parsed.select(
+        "report_id", "app_id", "stream_name", J.integer_field(doc, "batchId").alias("batch_id"),
+        J.string_field(doc, "timestamp").try_cast("timestamp").alias("batch_start"),
+        J.integer_field(doc, "numInputRows").alias("num_input_rows"),
+        J.integer_field(doc, "durationMs", "triggerExecution").alias("trigger_ms"),
+        J.number_field(doc, "processedRowsPerSecond", target="double").alias("processed_rows_per_second"),
+        F.when(F.size(state) > 0, F.aggregate(F.filter(state, lambda n: n.isNotNull()), F.lit(0).cast("bigint"), lambda a, n: a + n)).alias("state_rows"),
+    ).where(F.col("batch_id").isNotNull() & F.col("batch_start").isNotNull())
+    keys, values = ["app_id", "stream_name", "batch_id"], ["num_input_rows", "trigger_ms", "processed_rows_per_second", "state_rows"]
+    last = fields.groupBy(*keys).agg(F.max(F.struct("batch_start", "report_id", *values)).alias("r"))
+    return last.select(*keys, "r.batch_start", *[f"r.{name}" for name in values])
+
+
+def event_log_batch_durations(spark: SparkSession, base: str) -> DataFrame:
+    """Every micro-batch with its trigger time, speed and state size, beside the rate
+    that all producers together offered to its stream when it started."""
+    steps = run_ledger(spark, base).where(F.col("end_ts").isNotNull()).select(F.col("stream").alias("_stream"), "rate", "start_ts", "end_ts")
+    batches = micro_batches(read_table(spark, base, STREAM_PROGRESS_REPORTS))
+    starts = batches.select("stream_name", "batch_start").distinct()
+    offered = (interval_join(starts, steps, "stream_name", "_stream", "batch_start", "start_ts", "end_ts")
+               .groupBy("stream_name", "batch_start").agg(F.sum("rate").cast("bigint").alias("offered_rate")))
+    return batches.join(offered, ["stream_name", "batch_start"], "left").select(
+        "app_id", "stream_name", "batch_id", "batch_start", "num_input_rows", "trigger_ms", "processed_rows_per_second", "state_rows", "offered_rate")
+
+
 def ramp_steps(blocks: DataFrame) -> DataFrame:
     """One row per ramp step: offered rate (sum over hosts), interval from the
     earliest start to the latest end, and whether every host finished it."""

@@ -8,6 +8,7 @@ TELEMETRY_RECORDS = "telemetry_records"
 METRIC_POINTS = "metric_points"
 PRODUCER_LOGS = "producer_logs"
 SPARK_EVENT_LINES = "spark_event_lines"
+STREAM_PROGRESS_REPORTS = "stream_progress_reports"
 JOB_RUNS = "job_runs"
 CATALOG_COLUMNS = "catalog_columns"
 
@@ -18,7 +19,7 @@ def table_path(base: str, name: str) -> str:
 
 # Tables whose rows carry JSON or log text that every job parses; parsing is
 # the expensive step, so it must run on all cores.
-PARSED_TABLES = (TELEMETRY_RECORDS, SPARK_EVENT_LINES, PRODUCER_LOGS)
+PARSED_TABLES = (TELEMETRY_RECORDS, SPARK_EVENT_LINES, STREAM_PROGRESS_REPORTS, PRODUCER_LOGS)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
