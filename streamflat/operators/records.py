@@ -64,6 +64,12 @@ def arrival_millis(arrival_ts: Column) -> Column:
     return J.timestamp_to_epoch_millis(arrival_ts)
 
 
+def lag_millis(arrival_ts: Column, event_ms: Column) -> Column:
+    """Milliseconds from the event to its arrival; the greatest 64-bit integer where the
+    event time lies so far back that the lag exceeds it."""
+    return F.coalesce(F.try_subtract(arrival_millis(arrival_ts), event_ms), F.when(event_ms.isNotNull(), F.lit(2**63 - 1)))
+
+
 def typed_records(
     records: DataFrame,
     *fields: str,
@@ -87,6 +93,7 @@ FIELD_EXTRACTORS = {
     "event_ms": event_millis,
     "event_ts": event_time,
     "udid": device,
+    "udid_text": lambda doc: J.string_field(doc, "udid"),
     "eventid": event_id,
     "eventtype": event_type,
     "firmware": firmware,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from streamflat.functions import json as J
 from streamflat.operators.nested import decode_flat, quote_name
 from streamflat.operators.ranking import top_k_per_group
-from streamflat.operators.records import arrival_millis, typed_records
+from streamflat.operators.records import arrival_millis, lag_millis, typed_records
 from streamflat.operators.sessions import sessionize
 from streamflat.session import prepare_session
 from streamflat.sources.catalog import telemetry_schemas
@@ -112,7 +112,7 @@ def sequence_gaps_per_device(spark: SparkSession, base: str) -> DataFrame:
         F.max("sequence_no").alias("max_seq"),
         F.count_distinct("sequence_no").alias("distinct_seq"),
     )
-    return g.withColumn("missing", F.col("max_seq") - F.col("min_seq") + 1 - F.col("distinct_seq"))
+    return g.withColumn("missing", F.col("max_seq") - F.col("distinct_seq") - F.col("min_seq") + 1)
 
 
 def device_latest_attributes(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +162,7 @@ def end_to_end_latency_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """How long after the event each record reached the stream, per stream and
     arrival minute: records, maximum and mean lag in milliseconds."""
     r = _records(spark, base, "event_ms").where(F.col("event_ms").isNotNull())
-    lag = arrival_millis(F.col("arrival_ts")) - F.col("event_ms")
+    lag = lag_millis(F.col("arrival_ts"), F.col("event_ms"))
     return (
         r.withColumn("_lag", lag)
         .groupBy("stream_name", _window_start("arrival_ts", MINUTE).alias("window_start"))
@@ -178,7 +178,7 @@ def approx_latency_percentiles(spark: SparkSession, base: str, accuracy: int = 1
     """Median, 95th and 99th percentile arrival lag per stream and arrival hour,
     from a bounded-size quantile summary per group."""
     r = _records(spark, base, "event_ms").where(F.col("event_ms").isNotNull())
-    lag = (arrival_millis(F.col("arrival_ts")) - F.col("event_ms")).cast("double")
+    lag = lag_millis(F.col("arrival_ts"), F.col("event_ms")).cast("double")
     q = (
         r.withColumn("_lag", lag)
         .groupBy("stream_name", _window_start("arrival_ts", HOUR).alias("window_start"))
@@ -197,14 +197,14 @@ def late_and_early_records(
     spark: SparkSession, base: str, late_ms: int = 600_000, early_ms: int = 60_000
 ) -> DataFrame:
     """Records whose event time is far behind arrival (late) or ahead of it (early)."""
-    r = _records(spark, base, "event_ms", "event_ts", "udid").where(F.col("event_ms").isNotNull())
-    delay = arrival_millis(F.col("arrival_ts")) - F.col("event_ms")
+    r = _records(spark, base, "event_ms", "event_ts", "udid_text").where(F.col("event_ms").isNotNull())
+    delay = lag_millis(F.col("arrival_ts"), F.col("event_ms"))
     r = r.withColumn("delay_ms", delay)
     kind = F.when(F.col("delay_ms") > late_ms, "late").when(F.col("delay_ms") < -early_ms, "early")
     return (
         r.withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
-        .select("seq_no", "udid", "event_ts", "arrival_ts", "delay_ms", "kind")
+        .select("seq_no", F.col("udid_text").alias("udid"), "event_ts", "arrival_ts", "delay_ms", "kind")
     )
 
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the record stream.
 
 Every job takes a streaming DataFrame of records (seq_no, stream_name,
-shard_id, partition_key, arrival_ts, payload), removes re-deliveries with
-watermarked state on arrival time, and writes through a sink that survives
+shard_id, partition_key, arrival_ts, payload), removes re-deliveries by their
+sequence number, and writes through a sink that survives
 restarts: a file sink (each batch committed once) or a per-batch writer that
 overwrites the batch's own folder, so a replayed batch replaces its output.
 
@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from streamflat.functions import json as J
-from streamflat.functions.schema import leaves
 from streamflat.operators.records import FIELD_EXTRACTORS
 from streamflat.session import state_partitions
 from streamflat.sinks.files import hourly_partition_columns, stream_to_files
@@ -381,38 +380,20 @@ def observed_flatten(
     return _start(writer, spark)
 
 
-def batch_schema_inspector(
-    spark: SparkSession,
-    records: DataFrame,
-    output: str,
-    work: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
+def batch_schema_inspector(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """For each micro-batch, infer one schema from its decodable payloads and
     record it as (leaf path, type) rows under `<output>/batch_id=N`."""
-    from streamflat.plans.schemas import decodable_payload_text
-    from streamflat.session import case_sensitive
+    from streamflat.plans.schemas import inferred_leaf_rows
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{work}/batch_id={batch_id}"
-        text = decodable_payload_text(batch).select("value")
-        rows = []
-        if not text.isEmpty():
-            text.write.mode("overwrite").text(folder)
-            with case_sensitive(spark):
-                schema = spark.read.option("samplingRatio", 1.0).json(folder).schema
-            rows = [(leaf.path, leaf.data_type.simpleString()) for leaf in leaves(schema)]
-        spark.createDataFrame(rows, "path string, data_type string").write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}"
-        )
+        inferred_leaf_rows(batch.sparkSession, batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = (
         drop_redeliveries(records).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    return _start(writer, spark)
+    return _start(writer, records.sparkSession)
 
 
 # ---------------------------------------------------------------- sessions from a point log

@@ -4,13 +4,26 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from streamflat.functions.schema import TELEMETRY_TABLE, declared_schema, leaves
+from streamflat.operators.nested import flatten_structs, quote_name
+from streamflat.plans import schemas
 from streamflat.session import prepare_session
 from streamflat.sources.catalog import register_catalog_table
 from streamflat.sources.tables import read_table
 from tests.conftest import data_dir
 
 
+def test_table_holds_what_producers_sent(spark):
+    base = data_dir("sf0.001")
+    schemas.register_catalog_table(spark, base)
+    count = lambda df: df.select(*[F.count(F.col(quote_name(c))).alias(c) for c in df.columns]).first().asDict()
+    decoded = count(flatten_structs(schemas.json_decode_records(spark, base).drop("seq_no")))
+    assert count(flatten_structs(spark.table("bench_db.telemetry_stream"))) == decoded
+    assert decoded["eventtype"] > 250 and decoded["event.mediaId"] > 0
+
+
 def test_register_and_stream_by_name(spark):
     prepare_session(spark)
     base = data_dir("sf0.001")
