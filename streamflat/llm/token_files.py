@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from streamflat.llm.byte_pairs import make_room, packed
+from streamflat.llm.byte_pairs import make_room
 from streamflat.llm.tables import keep, read_corpus
 from streamflat.session import work_path
 
@@ -38,6 +38,7 @@ BLOCK = struct.Struct("<3Q")
 BLOCK_TOKENS = 1 << 20  # a block ends with the document that reaches this
 FILE_TOKENS = 1 << 24
 END_OF_DOCUMENT = 1
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Lengths of the four ranks that each control byte describes, and the bits of a rank of each length.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -45,53 +46,83 @@ BITS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 class WordEncoder(dict):
-    """Encodes texts with a vocabulary that drops white space; as a dict, it caches
-    the packed ids of words, which don't depend on the words around them."""
+    """Encodes texts with a vocabulary that drops white space and case, encodes letters
+    apart from the punctuation behind them, and marks where a part ends.
 
-    def __init__(self, vocabulary: bytes):
+    As a dict, it caches the packed ids of words, which don't depend on the words
+    around them, and of their letters and punctuation.
+    """
+
+    def __init__(self, vocabulary: bytes, id_type: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.tokenizer, self.id_type = Tokenizer.from_buffer(vocabulary), np.dtype(id_type)
+        self.ends_part = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.tokenizer.get_vocab_size())])
+
+    def library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, self.id_type) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> None:
+        """Encode words into the cache, those of letters and punctuation by these parts."""
+        parted, letters, others = [], set(), set()
+        for word in words:
+            start = word.rstrip(PUNCTUATION)
+            lower = start.lower()
+            if lower.isalpha() and "Σ" not in start:  # whose small form depends on its place in the word
+                tail = word[len(start):]
+                parted.append((word, lower, tail))
+                letters.add(lower)
+                others.add(tail)
+            else:
+                others.add(word)
+        # The library is faster on one long text than on many short ones.
+        new = list(letters - self.keys())
+        ids, = self.library_ids([" ".join(new)])
+        content, cuts = ids.tobytes(), [0, *((np.flatnonzero(self.ends_part[ids]) + 1) * self.id_type.itemsize).tolist()]
+        self.update((part, content[a:b]) for part, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
+        new = list(others - self.keys())
+        self.update((word, ids.tobytes()) for word, ids in zip(new, self.library_ids(new)))
+        self.update((word, self[start] + self[tail]) for word, start, tail in parted)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [text.split(" ") if text else [] for text in texts]
+        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         needed = {word for words in split for word in words}
         make_room(self, needed)
-        new = list(needed - self.keys())
-        self.update(zip(new, (packed(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self.learn(needed - self.keys())
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
-def encoder_of(vocabulary: bytes) -> WordEncoder:
+def encoder_of(vocabulary: bytes, id_type: str) -> WordEncoder:
     """The process's encoder for a vocabulary file's content."""
-    return WordEncoder(vocabulary)
+    return WordEncoder(vocabulary, id_type)
 
 
-def token_ids(docs: DataFrame, vocabulary: str, end_id: int = END_OF_DOCUMENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`doc_id` (long) and `ids` of every text: its token ids and `end_id`, as
-    little-endian unsigned 32-bit integers.  A null or empty text has `end_id` only.
-    Other columns of `docs` are not read."""
+def token_ids(docs: DataFrame, vocabulary: str, end_id: int = END_OF_DOCUMENT, id_type: str = "<u4",
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`doc_id` (long) and `ids` of every text: its token ids and `end_id`, packed as
+    numbers of `id_type`.  A null or empty text has `end_id` only.  Other columns of
+    `docs` are not read."""
     with open(vocabulary, "rb") as file:
         content = file.read()
-    end = packed([end_id])
+    end = np.array([end_id], id_type).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [found + end for found in encoder_of(content).encode(batch.column(1).to_pylist())]
+            ids = [found + end for found in encoder_of(content, id_type).encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc_id long, ids binary")
 
 
-def id_counts(encoded: DataFrame) -> list[tuple[int, int]]:
+def id_counts(encoded: DataFrame, id_type: str) -> list[tuple[int, int]]:
     """(id, number of tokens) by falling frequency, for the ids that occur.
 
     The vocabulary bounds the result; tasks count their own tokens first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), id_type), minlength=len(total))
             found[:len(total)] += total
             total = found
         ids = np.flatnonzero(total)
@@ -119,17 +150,17 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return words[np.cumsum(lengths) - lengths] & BITS[lengths]
 
 
-def block(keys: list[int | None], ids: list[bytes], ranks: np.ndarray) -> bytes:
+def block(keys: list[int | None], ids: list[np.ndarray], ranks: np.ndarray) -> bytes:
     """A block of documents; `ranks` has the rank of every id."""
-    sizes = np.fromiter(map(len, ids), "<u8", len(ids)) // 4
-    control, data = encode_ranks(ranks[np.frombuffer(b"".join(ids), "<u4")])
+    sizes = np.fromiter(map(len, ids), "<u8", len(ids))
+    control, data = encode_ranks(ranks[np.concatenate(ids)])
     missing = np.array([key is None for key in keys], np.uint8)
     return b"".join([BLOCK.pack(len(keys), int(sizes.sum()), len(data)), np.array([key or 0 for key in keys], "<i8").tobytes(),
                      missing.tobytes(), sizes.tobytes(), control, data])
 
 
-def write_files(encoded: DataFrame, folder: str, file_tokens: int = FILE_TOKENS) -> DataFrame:
-    """Write documents, as `token_ids` returns them, to files below `folder`.
+def write_files(encoded: DataFrame, folder: str, id_type: str = "<u4", file_tokens: int = FILE_TOKENS) -> DataFrame:
+    """Write documents, as `token_ids` returns them for `id_type`, to files below `folder`.
 
     Documents lie in ascending order of their ids, within and across files; a
     missing id comes first, and rows that repeat an id are all kept.  Returns one row
@@ -138,7 +169,7 @@ def write_files(encoded: DataFrame, folder: str, file_tokens: int = FILE_TOKENS)
     succeeded are listed.
     """
     encoded = keep(encoded, "token-ids")
-    counts = id_counts(encoded)
+    counts = id_counts(encoded, id_type)
     by_rank = np.array([i for i, _ in counts], "<u4")
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
@@ -160,9 +191,9 @@ def write_files(encoded: DataFrame, folder: str, file_tokens: int = FILE_TOKENS)
         for batch in batches:
             for key, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 keys.append(key)
-                ids.append(found)
-                held += len(found) // 4
-                tokens += len(found) // 4
+                ids.append(np.frombuffer(found, id_type))
+                held += len(ids[-1])
+                tokens += len(ids[-1])
                 if held >= BLOCK_TOKENS:
                     flush()
         if keys:
@@ -195,7 +226,8 @@ def read_blocks(file) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray
 
 def read_files(files: DataFrame) -> DataFrame:
     """The documents in files listed by `path` and `start`: `doc_id`, `start` (the
-    tokens of all documents before it) and `ids` (packed as in `token_ids`)."""
+    tokens of all documents before it) and `ids`, as little-endian unsigned 32-bit
+    integers."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for listed in batch.to_pylist():
@@ -218,6 +250,7 @@ def read_files(files: DataFrame) -> DataFrame:
 def filed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Write the token ids of all documents to files, and read back where each
     document lies, its length and a checksum."""
-    encoded = token_ids(read_corpus(spark, base), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    found = read_files(write_files(encoded, work_path(spark, "tokens")))
+    vocabulary, id_type = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "<u2"
+    encoded = token_ids(read_corpus(spark, base), vocabulary, id_type=id_type)
+    found = read_files(write_files(encoded, work_path(spark, "tokens"), id_type))
     return found.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

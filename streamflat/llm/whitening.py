@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamflat.llm.tables import keep, read_corpus
@@ -38,13 +38,23 @@ class Components(NamedTuple):
     identity_error: float  # of the whitened vectors' covariance
 
 
-def scaled(vector: str | Column) -> Column:
-    """Entries times SCALE, rounded down to whole numbers; null if the vector or an
-    entry is null, not finite or too large for 64 bits."""
-    vector = F.col(vector) if isinstance(vector, str) else vector
-    entries = F.transform(vector, lambda c: c.cast("double") * SCALE)
-    fits = F.forall(entries, lambda c: F.coalesce((c >= -LARGEST) & (c < LARGEST), F.lit(False)))
-    return F.when(fits, F.transform(entries, lambda c: F.floor(F.when(fits, c))))
+def scaled(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """The id column and `x`: each vector's entries times SCALE, rounded down to whole
+    numbers.  Vectors that are null or empty, or hold an entry that is null, not
+    finite or too large for 64 bits, give no row.  Other columns are not read."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column(1)
+            entries = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(float) * SCALE)
+            fits = np.abs(entries) < LARGEST
+            sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            unfit, ends = np.append(0, np.cumsum(~fits)), np.cumsum(sizes)
+            whole = (sizes > 0) & (unfit[ends] == unfit[ends - sizes])
+            offsets = np.append(0, np.cumsum(sizes[whole])).astype(np.int32)
+            x = pa.ListArray.from_arrays(offsets, entries[np.repeat(whole, sizes)].astype(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(whole)), x], names=[id_col, "x"])
+
+    return df.select(id_col, vector_col).mapInArrow(run, f"`{id_col}` {df.schema[id_col].dataType.simpleString()}, x array<long>")
 
 
 def matrix(column: pa.ListArray, dims: int) -> np.ndarray:
@@ -100,7 +110,7 @@ def fit_components(vectors: DataFrame, components: int = COMPONENTS) -> Componen
     Vectors have as many dimensions as most of the distinct ones; others are left
     out.  Directions without variance are no components.  None without any vector.
     """
-    fit = keep(vectors.where(F.size("x") > 0).select("x").distinct(), "distinct-vectors")
+    fit = keep(vectors.select("x").distinct(), "distinct-vectors")
     sizes = fit.groupBy(F.size("x").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
     if sizes is None:
         return None
@@ -169,5 +179,5 @@ def whiten(vectors: DataFrame, fitted: Components | None, id_col: str = "vec_id"
 
 def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """All embeddings along their first principal components, scaled to unit variance."""
-    vectors = read_corpus(spark, base, "embeddings").select("vec_id", scaled("embedding").alias("x")).where("x is not null")
+    vectors = scaled(read_corpus(spark, base, "embeddings"))
     return whiten(vectors, fit_components(vectors))

@@ -13,7 +13,8 @@ from streamflat.llm import token_alignment, token_files, whitening
 from streamflat.session import work_path
 
 TEXTS = [(4, "The cat sat.\n\nOn  the mat, 1234 times!"), (2, None), (3, ""), (1, "naïve café 日本語 🙂 don't"), (7, "the cat, the cat"), (7, "the cat, the cat"),
-         (8, "a piece▁sign is changed"), (None, "  spaces around  "), (9, "<|endoftext|> and <|startoftext|> <s>"), (10, "x" * 3000), (11, "word " * 4000), (7, "other")]
+         (8, "a piece▁sign is changed"), (None, "  spaces around  "), (9, "<|endoftext|> and <|startoftext|> <s>"), (10, "x" * 3000), (11, "word " * 4000), (7, "other"),
+         (12, "a\x01b \x01 c<|endoftext|>d")]
 
 
 def vocabulary(name):
@@ -27,6 +28,12 @@ def documents(spark, rows):
 
 # ---------------------------------------------------------------- token files
 
+def test_words_encoded_together_equal_the_library():
+    words = "plain Plain, end. İstanbul ΣΑΣ, ñandú! e\u0301t\u00e9 ﬁne; ǅ? it's 'S x's, 12, a1. don't! ... ., ² ª, <|endoftext|> <|endoftext|>, \n a\nb, ا́ب".split(" ")
+    encoder = token_files.encoder_of(open(vocabulary("word_bpe_49k.json"), "rb").read(), "<u4")
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(words)] == [e.ids for e in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
 def test_ranks_of_every_length_survive():
     edges = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], np.uint32)
     for n in range(1, 40):
@@ -38,12 +45,12 @@ def test_ranks_of_every_length_survive():
 @pytest.mark.parametrize("file_tokens", [1 << 24, 500])
 def test_token_files_hold_every_document_in_order(spark, file_tokens):
     encoded = token_files.token_ids(documents(spark, TEXTS), vocabulary("word_bpe_49k.json"))
-    files = token_files.write_files(encoded, work_path(spark, "tokens"), file_tokens)
+    files = token_files.write_files(encoded, work_path(spark, "tokens"), file_tokens=file_tokens)
     found = sorted(token_files.read_files(files).collect(), key=lambda r: r.start)
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     expected = Counter((i, tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1])) for i, t in TEXTS)
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found) == expected
-    assert [r.doc_id for r in found] == [None, 1, 2, 3, 4, 7, 7, 7, 8, 9, 10, 11]
+    assert [r.doc_id for r in found] == [None, 1, 2, 3, 4, 7, 7, 7, 8, 9, 10, 11, 12]
     assert [r.start for r in found] == np.cumsum([0] + [len(r.ids) // 4 for r in found])[:-1].tolist()
     assert (files.count() > 1) == (file_tokens == 500)
 
@@ -51,7 +58,7 @@ def test_token_files_hold_every_document_in_order(spark, file_tokens):
 def test_token_files_are_read_in_parallel(spark):
     rows = [(i, "some words " * 50) for i in range(64)]
     encoded = token_files.token_ids(documents(spark, rows), vocabulary("word_bpe_49k.json"))
-    files = token_files.write_files(encoded, work_path(spark, "tokens"), 800)
+    files = token_files.write_files(encoded, work_path(spark, "tokens"), file_tokens=800)
     tasks = token_files.read_files(files).select(F.spark_partition_id()).distinct().count()
     assert files.count() > 4 and tasks >= files.count() // 2
 
@@ -123,8 +130,7 @@ def test_no_texts_align_to_nothing(spark):
 # ---------------------------------------------------------------- whitening
 
 def embeddings(spark, rows):
-    vectors = spark.createDataFrame([(i, v, "y", 3) for i, v in rows], "vec_id long, embedding array<double>, x string, component int")
-    return vectors.select("vec_id", whitening.scaled("embedding").alias("x")).where("x is not null")
+    return whitening.scaled(spark.createDataFrame([(i, v, "y", 3) for i, v in rows], "vec_id long, embedding array<double>, x string, component int"))
 
 
 def whitened(spark, rows, components=4):
