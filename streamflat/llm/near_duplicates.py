@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamflat.llm.components import components
@@ -27,6 +27,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 20, 4  # misses a pair of similarity 0.8 once in 38,000 times
 SLOTS = BANDS * ROWS
 LEAST_AGREEING = 48  # slots; texts of similarity 0.8 agree in 64 on average, and in fewer than 48 once in 20,000 times
+FILTER_BITS = 1 << 26
 BLOCK_TEXTS, BLOCK_RUNS = 1_000, 80_000  # compared at a time
 
 WORDS = re.compile(rb"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -132,6 +133,25 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
 
+def perhaps_among(ids: DataFrame, column: str = "doc_id") -> Column:
+    """Whether a row's id may be one of `ids` (one column of them): always if it is,
+    and seldom if not, as long as FILTER_BITS are many more than the ids.  Only a
+    bitmap of fixed size travels, so rows can be left out before a shuffle."""
+    place = F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(FILTER_BITS))
+    words = ids.select(place.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits"))
+    found = words.toPandas()
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    bitmap[found["word"]] = found["bits"]
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def among(places: pd.Series) -> pd.Series:
+        bits = places.to_numpy()
+        return pd.Series((shared.value[bits >> 5] >> (bits & 31).astype(np.uint32)) & 1 == 1)
+
+    return among(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+
 def verified(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs `a`, `b` whose texts are at least SIMILAR.  Pairs whose
     signatures agree in too few slots are left out before their texts are read."""
@@ -230,7 +250,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     led = keep(shared.join(leaders, "bucket").where("doc_id != leader").select("leader", "doc_id").distinct(), "led")
     # Only these texts are compared: one pass gathers them, and later joins don't shuffle the corpus.
     compared = led.select("doc_id").union(led.select("leader")).distinct()
-    docs = keep(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi"), "compared")
+    compared = keep(compared, "compared-ids")
+    docs = keep(docs.select("doc_id", "text").where(perhaps_among(compared)).join(compared, "doc_id", "left_semi"), "compared")
     links = verified(led.select(F.greatest("leader", "doc_id").alias("a"), F.least("leader", "doc_id").alias("b")).distinct(), distinct, docs)
     found = components(links)
 
