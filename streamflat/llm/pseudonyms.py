@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from streamflat.llm.tables import read_corpus
 
 ROUNDS = 8
+LONGEST_PART = 160  # characters permuted at once; half of their bits fit a digest
 KEY_SETTING = "spark.streamflat.pseudonymKey"
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+)")
@@ -52,6 +53,7 @@ AMID = re.compile(r"(?:\d+[ -]){3}\Z")
 DIGIT = re.compile(r"\d")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+HEXADECIMAL = ("0123456789abcdef",)
 
 
 class Pseudonyms:
@@ -82,9 +84,19 @@ class Pseudonyms:
             if value < size:
                 return value
 
-    def characters(self, text: str, kind: str) -> str:
-        """Permute letters and digits, each within its own alphabet; others stay."""
-        sizes = [(c, next((a for a in ALPHABETS if c in a), None)) for c in text]
+    def characters(self, text: str, kind: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
+        """Permute letters and digits, each within its own alphabet; others stay.
+
+        A text longer than LONGEST_PART goes part by part, each under a kind of its
+        own that depends on all parts before it."""
+        if len(text) > LONGEST_PART:
+            parts = []
+            for start in range(0, len(text), LONGEST_PART):
+                part = text[start:start + LONGEST_PART]
+                parts.append(self.characters(part, kind, alphabets))
+                kind = blake2b(f"{kind}:{parts[-1] if self.restore else part}".encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+            return "".join(parts)
+        sizes = [(c, next((a for a in alphabets if c in a), None)) for c in text]
         number, size = 0, 1
         for c, alphabet in sizes:
             if alphabet:
@@ -177,9 +189,7 @@ class Pseudonyms:
     def secret(self, text: str) -> str:
         at = re.search(r"[0-9A-Za-z]+$", text).start()
         value = text[at:]
-        if re.fullmatch(r"[0-9a-f]+", value):
-            return text[:at] + f"{self.permute(int(value, 16), 16 ** len(value), 'secret'):0{len(value)}x}"
-        return text[:at] + self.characters(value, "secret")
+        return text[:at] + self.characters(value, "secret", HEXADECIMAL if re.fullmatch(r"[0-9a-f]+", value) else ALPHABETS)
 
     def email(self, text: str) -> str:
         return self.characters(text, "email")
