@@ -166,8 +166,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                             rows, held = [], 0
                     yield pd.DataFrame(rows, columns=columns)
 
-    # One range a partition, as far as the ranges go around.
-    return ranges.repartition("path", "start").mapInPandas(read, RECORD_FIELDS)
+    # A number of partitions keeps adaptive execution from reading all ranges in one task.
+    return ranges.repartition(max(ranges.count(), 1)).mapInPandas(read, RECORD_FIELDS)
 
 
 def page_of(record_id: str | Column) -> Column:
