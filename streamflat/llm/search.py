@@ -87,7 +87,7 @@ class Shard:
         dense = self.rows[at] >= 0
         starts, sizes = self.starts[at[~dense]], self.sizes[at[~dense]]
         posting = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        partial = np.bincount(self.docs[posting], np.repeat(weights[~dense], sizes) * self.impacts[posting], len(self.ids))
+        partial = np.bincount(self.docs[posting], np.repeat(weights[~dense], sizes) * self.impacts[posting], len(self.ids)).astype(np.float64)
         rows, weights = self.rows[at[dense]], weights[dense]
         order = np.argsort(-weights * self.most[rows].max(axis=1), kind="stable")
         rows, weights = rows[order], weights[order]
