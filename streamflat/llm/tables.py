@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamflat.session import prepare_session, work_path
@@ -18,6 +20,14 @@ def read_corpus(spark: SparkSession, base: str, name: str = "documents") -> Data
     return spark.read.parquet(table_path(base, name))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, where the C library can: Python workers
+    live on for later tasks, beside the executor's own memory."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a table in the shared checkpoint folder and read it back.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamflat.llm.labels import held_out, training_rows
-from streamflat.llm.tables import read_corpus
+from streamflat.llm.tables import read_corpus, release_memory
 
 HASH_BITS = 20
 TRAINING_ROWS = 20_000  # most labelled texts that a model is fitted on
@@ -42,14 +42,13 @@ def features(text: str | None) -> np.ndarray:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Weights (the last is the bias) by FTRL-proximal learning over the texts'
-    distinct features.
+    """Weights (the last is the bias) by FTRL-proximal learning over the distinct
+    features of every text.
 
     Features of fewer than MIN_TEXTS texts are left out: most n-grams are rare,
     and would only memorise single texts.  After EPOCHS, only the weights that
     L1 left above zero are refined."""
     size = 1 << HASH_BITS
-    texts = [np.unique(found) for found in texts]
     shared = np.bincount(np.concatenate([*texts, [0]]).astype(np.int64), minlength=size) >= MIN_TEXTS
     texts = [np.append(found[shared[found]], size).astype(np.int64) for found in texts]
     z, n = np.zeros(size + 1), np.zeros(size + 1)
@@ -89,9 +88,11 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> np.ndarr
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, truth = [], []
         for batch in batches:
-            found += [features(text) for text in batch["text"]]
+            found += [np.unique(features(text)) for text in batch["text"]]
             truth += batch["label"].tolist()
         weights = fit(found, np.array(truth))
+        found.clear()
+        release_memory()
         at = np.flatnonzero(weights)
         yield pd.DataFrame({"feature": at, "weight": weights[at]})
 
