@@ -234,6 +234,23 @@ def test_search_matches_brute_force(spark, odd, none):
     assert search.search(none, none).collect() == []
 
 
+def test_search_with_only_frequent_words_finds_the_right_documents(spark):
+    # Of 300 texts, 200 hold each word; those that hold it most often come first.
+    docs = table(spark, [(i, " ".join(["often"] * (i % 3) + ["usual"] * (i % 5 and 1) + [f"r{i}"] * 3)) for i in range(300)])
+    queries = table(spark, [(1000, "often"), (1001, "usual often"), (1002, "unknown")])
+    found = search.search(docs, queries, best=4).collect()
+    ranked = {query: [r.doc_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] for query in (1000, 1001, 1002)}
+    assert ranked == {1000: [5, 20, 35, 50], 1001: [2, 8, 11, 14], 1002: []}
+
+
+def test_archives_are_read_by_a_task_a_range(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", prose(i, 200)) for i in range(60)], "page_id long, url string, html string")
+    archives = warc.write_archives(warc.with_revisits(pages), str(tmp_path / "warc"))
+    read = warc.read_archives(archives, 2000)
+    assert read.select("record_id").distinct().count() == 60
+    assert read.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_archives_store_equal_pages_once(spark, tmp_path):
     long = "<p>é" + prose(1, 400)
     pages = spark.createDataFrame([(1, "http://a.example/1", long), (2, "http://a.example/ 2", long), (3, None, long), (4, "u", None),
@@ -289,6 +306,18 @@ def test_pseudonyms_of_secrets_without_digits():
     assert count == 1 and changed != text and names.replace(text + " 7")[0] == changed + " 7"
 
 
+@pytest.mark.parametrize("length", [16, 159, 160, 161, 400, 3_600, 100_000])
+def test_pseudonyms_of_long_secrets_change_throughout(length):
+    # A made-up secret and a made-up address of the same length.
+    value = "".join(np.random.default_rng(length).choice(list("0123456789abcdef"), length))
+    names, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", restore=True)
+    for text, start in ((f"token={value}", 6), (f"{value}@mail.example.com", 0)):
+        changed, count = names.replace(text)
+        new = changed[start:start + length]
+        assert count == 1 and len(changed) == len(text) and back.replace(changed)[0] == text
+        assert all(new[i:i + 16] != value[i:i + 16] for i in range(0, length - 15, 16))
+
+
 def test_line_cleaning_counts_and_drops(spark, odd, none):
     import re
     from collections import Counter
