@@ -8,10 +8,12 @@ a hit does the slower matching with bounded errors run, which gives the span.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +24,34 @@ from streamflat.llm.tables import read_corpus
 # Phrases that name a license, found where their words stand consecutively.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices as people put them into texts, in lower case and without punctuation.
+# Notices as people put them into texts, without punctuation.  Words in capitals
+# tell licenses apart and must stand in the text as they are; the rest is searched
+# in lower case and may hold errors.
 NOTICES = {
-    "released under the mit license": "mit",
+    "released under the MIT license": "mit",
+    "licensed under the MIT license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "licensed under the gnu general public license version 3": "gpl",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "licensed under the APACHE license version 2 0": "apache",
+    "licensed under the GNU general public license version 3": "gpl",
+    "licensed under the gnu LESSER general public license version 3": "lgpl",
+    "licensed under the gnu AFFERO general public license version 3": "agpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under the creative commons attribution license": "cc-by",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "released under the BSD license": "bsd",
+    "released under the MPL license": "mpl",
+    "this source code form is subject to the terms of the MOZILLA public license": "mpl",
+    "made available under the terms of the ECLIPSE public license": "epl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under CC BY 4 0": "cc-by",
+    "licensed under CC BY SA 4 0": "cc-by-sa",
+    "licensed under CC BY ND 4 0": "cc-by-nd",
+    "licensed under CC BY NC 4 0": "cc-by-nc",
+    "licensed under CC BY NC SA 4 0": "cc-by-nc-sa",
+    "licensed under CC BY NC ND 4 0": "cc-by-nc-nd",
+    "licensed under the creative commons ATTRIBUTION license": "cc-by",
+    "licensed under the creative commons ATTRIBUTION SHAREALIKE license": "cc-by-sa",
+    "licensed under the creative commons ATTRIBUTION NODERIVATIVES license": "cc-by-nd",
+    "licensed under the creative commons ATTRIBUTION NONCOMMERCIAL license": "cc-by-nc",
 }
 LETTERS_PER_ERROR = 12
 
@@ -54,13 +74,14 @@ class NoticeSearch:
 
     def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
         self.phrases = [(phrase.encode(), re.compile(b"(?<= )" + re.escape(phrase.encode()) + b"(?= )"), label) for phrase, label in phrases.items()]
+        self.labels = {notice.lower(): label for notice, label in notices.items()}
+        self.telling = {notice.lower(): {word.lower().encode() for word in notice.split() if word.isupper()} for notice in notices}
         self.fuzzy = {notice: regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(notice.encode(), literal_spaces=True), allowed_errors(notice)))
-                      for notice in notices}
-        self.notices = notices
+                      for notice in self.labels}
         # One byte is one character here, as in the texts that are searched.
         self.seeds = ahocorasick.Automaton()
         by_part: dict[str, list[tuple[str, int]]] = {}
-        for notice in notices:
+        for notice in self.labels:
             for offset, part in parts(notice, allowed_errors(notice)):
                 by_part.setdefault(part, []).append((notice, offset + len(part) - 1))
         for part, places in by_part.items():
@@ -72,29 +93,40 @@ class NoticeSearch:
         number of words, errors, matched words) of every notice."""
         found = WORDS.findall((text or "").encode("utf-8", "surrogatepass").lower())
         line = b" " + b" ".join(found) + b" "
-        named = [(label, line.count(b" ", 0, match.start()) - 1)
-                 for phrase, pattern, label in self.phrases if phrase in line for match in pattern.finditer(line)]
-        return len(found), sorted(named, key=lambda place: place[::-1]), self.fuzzy_notices(line)
-
-    def fuzzy_notices(self, line: bytes) -> list[tuple]:
-        windows: dict[str, list[list[int]]] = {}
+        named = [(match.start(), label) for phrase, pattern, label in self.phrases if phrase in line for match in pattern.finditer(line)]
+        close = self.fuzzy_notices(line)
+        if not named and not close:
+            return len(found), [], []
+        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+
+        def word_at(start: int) -> int:
+            return int(np.searchsorted(spaces, start)) - 1
+
+        return (len(found), [(label, word_at(start)) for start, label in sorted(named)],
+                [(self.labels[notice], word_at(start), matched.count(b" ") + 1, errors, matched.decode("utf-8", "replace"))
+                 for start, matched, errors, notice in close])
+
+    def fuzzy_notices(self, line: bytes) -> list[tuple[int, bytes, int, str]]:
+        """Start, matched bytes, errors and notice of every match, in order.  Of
+        matches that overlap, the one with the fewest errors stays, then the longest."""
+        found, seen = set(), set()
         for end, places in self.seeds.iter(line.decode("latin-1")):
             for notice, last in places:
+                start = end - last
+                if (notice, start) in seen:
+                    continue
+                seen.add((notice, start))
+                # Every seed gets a window of its own, so that time grows with the text's length alone.
                 slack = allowed_errors(notice) + 1
-                start, stop = max(0, end - last - slack), end - last + len(notice) + slack
-                near = windows.setdefault(notice, [])
-                if near and start <= near[-1][1]:
-                    near[-1][:] = min(start, near[-1][0]), max(stop, near[-1][1])
-                else:
-                    near.append([start, stop])
-        found = set()
-        for notice, near in windows.items():
-            for start, stop in near:
-                for match in self.fuzzy[notice].finditer(line, start, min(stop, len(line)), concurrent=False):
-                    matched = match.group().decode("utf-8", "replace")
-                    found.add((self.notices[notice], line.count(b" ", 0, match.start()) - 1, matched.count(" ") + 1,
-                               sum(match.fuzzy_counts), matched))
-        return sorted(found, key=lambda place: (place[1], place[0]))
+                match = self.fuzzy[notice].search(line, max(0, start - slack), min(start + len(notice) + slack, len(line)), concurrent=False)
+                if match and self.telling[notice].issubset(match.group().split()):
+                    found.add((match.start(), match.group(), sum(match.fuzzy_counts), notice))
+        kept: list[tuple[int, bytes, int, str]] = []
+        for match in sorted(found, key=lambda m: (m[2], -len(m[1]), m[0], m[3])):
+            at = bisect(kept, match)
+            if (at == len(kept) or match[0] + len(match[1]) <= kept[at][0]) and (at == 0 or kept[at - 1][0] + len(kept[at - 1][1]) <= match[0]):
+                kept.insert(at, match)
+        return kept
 
 
 @lru_cache(maxsize=2)
@@ -108,8 +140,10 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
 
     Words are runs of ASCII letters and digits and of other characters outside
     ASCII; places count words from 0.  `phrases` holds exact places, `notices`
-    those with errors allowed, with the words matched.  Both are empty for a null
-    or empty text.  Other columns of `docs` are not read.
+    those with errors allowed, with the words matched; write a notice's telling
+    words in capitals, as in NOTICES.  Both are empty for a null or empty text.
+    Time grows in proportion to a text's length.  Repeated rows each give a row, an
+    empty table gives none.  Other columns of `docs` are not read.
     """
     key = tuple(phrases.items()), tuple(notices.items())
     place = [("label", pa.string()), ("word", pa.int64())]

@@ -118,6 +118,45 @@ def test_license_notices_with_errors(spark, odd, none):
     assert licenses.license_notices(odd).count() == len(ODD) and licenses.license_notices(none).collect() == []
 
 
+def test_telling_words_of_licenses_are_exact():
+    search = licenses.NoticeSearch(licenses.PHRASES, licenses.NOTICES)
+    for text, labels in [("Licensed under CC BY-SA 4.0", ["cc-by-sa"]), ("Licensed under CC BY-ND 4.0", ["cc-by-nd"]),
+                         ("Licensed under CC BY-NC 4.0", ["cc-by-nc"]), ("Relesed under the MPL license", ["mpl"]),
+                         ("released under the XYZ license", []), ("Released undr the MIT licence", ["mit"])]:
+        assert [notice[0] for notice in search.scan(text)[2]] == labels, text
+
+
+def test_notices_equal_a_search_without_seeds():
+    """Every word sequence compared by edit distance, against the seeded search."""
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    notice = "licensed under the APACHE license version 2 0"
+    search, random = licenses.NoticeSearch({}, {notice: "apache"}), np.random.default_rng(4)
+    plain = notice.lower()
+    for _ in range(60):
+        letters = list(plain)
+        for at in random.integers(0, len(letters), random.integers(0, 6)):
+            letters[at] = random.choice(["", "x", letters[at] + "q"])
+        words = f"one two {''.join(letters)} three".split()
+        spans = [" ".join(words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+        least = min((distance(span, plain) for span in spans if "apache" in span.split()), default=99)
+        found = search.scan(" ".join(words))[2]
+        assert [f[3] for f in found] == ([least] if least <= licenses.allowed_errors(plain) else []), words
+
+
+def test_license_scan_takes_linear_time():
+    search = licenses.NoticeSearch(licenses.PHRASES, licenses.NOTICES)
+    n_words, phrases, notices = search.scan("released undr the mit license " * 40_000)
+    assert (n_words, len(phrases), len(notices)) == (200_000, 40_000, 40_000)
+    assert phrases[-1] == ("mit", 199_998) and notices[-1][1] == 199_995
+
+
 def test_license_phrases_of_any_words(spark):
     docs = table(spark, [(1, "In the public domain."), (2, "republic domain")])
     found = {r.doc_id: r.phrases for r in licenses.license_notices(docs, {"public domain": "free"}).collect()}
@@ -147,6 +186,19 @@ def test_training_rows_are_read_in_parallel(spark):
     assert rows.rdd.getNumPartitions() == 1 and len({r.text for r in rows.collect()}) == 4
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.85])
+def test_class_prior_without_bad_labels(share):
+    """Made-up features: good texts lie around 0, bad ones around 3."""
+    random = np.random.default_rng(1)
+    good = random.random(3000) < share
+    unlabelled = random.normal(np.where(good, 0, 3)[:, None], 1, (3000, 4))
+    positive = random.normal(0, 1, (1000, 4))
+    prior = quality.class_prior(positive, unlabelled)
+    assert abs(prior - share) < 0.06
+    accepted = quality.fit(positive, unlabelled, prior).score(unlabelled) >= quality.GOOD
+    assert accepted[good].mean() > 0.95 and accepted[~good].mean() < 0.05
+
+
 def test_quality_learns_without_bad_examples(spark, odd):
     def text(i):
         return prose(i) if i % 5 else prose(i).replace(" ", " ### $$ ")
