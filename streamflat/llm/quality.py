@@ -1,8 +1,8 @@
 """Text quality from trusted good texts and unlabelled ones.
 
-No text labelled bad is needed: with the share of good texts among all known
-(the class prior), the risk of calling a bad text good follows from the
-unlabelled texts less their good part.  That estimate may fall below zero when
+No text labelled bad is needed: with the share of good texts among all (the
+class prior), the risk of calling a bad text good follows from the unlabelled
+texts less their good part.  The prior too is estimated from these two sets.  That estimate may fall below zero when
 a flexible model overfits; the non-negative estimator then steps the other way.
 The model is a small neural network over the shape of a text.
 """
@@ -25,7 +25,6 @@ TRAINING_ROWS = 20_000  # most trusted texts, and most unlabelled texts, that a
 HIDDEN = 12
 STEPS = 1500
 RATE = 0.01
-PRIOR_MARGIN = 0.5  # pseudo-counts of good and of bad texts in the prior
 GOOD = 0.5
 
 SHAPE = ["capitals", "digits", "full_stops", "other_marks", "symbols", "controls",
@@ -112,28 +111,51 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> Network:
     return net
 
 
-def train(docs: DataFrame, labels: DataFrame, target: str = "quality") -> Network:
-    """Fit on labelled documents that are not held out: those marked good are
-    the trusted texts, and documents without a label, or with it ignored, are the
-    unlabelled ones.  The share of good ones among the labels estimates the prior.
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, from these and trusted texts.
 
-    At most TRAINING_ROWS of each are used, chosen by a hash of the id.  Without
-    trusted or unlabelled texts, every text scores just above one half.
+    Where only good texts score high, the unlabelled texts above a threshold
+    relate to the trusted ones above it as this share.  Each half of the texts is
+    scored by a model fitted on the other; the threshold is the one where that ratio
+    and its standard error are least, so that thresholds with few texts above don't decide.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    # At an even prior, the risk is that of telling trusted from unlabelled texts.
+    judges = [fit(positive[half::2], unlabelled[half::2], 0.5) for half in (1, 0)]
+    trusted, others = (np.sort(np.concatenate([judge.score(texts[half::2]) for half, judge in enumerate(judges)]))
+                       for texts in (positive, unlabelled))
+    above = 1 - np.arange(len(trusted)) / len(trusted)
+    others_above = 1 - np.searchsorted(others, trusted) / len(others)
+    known = others_above > 0
+    above, others_above = above[known], others_above[known]
+    ratio = others_above / above
+    error = ratio * np.sqrt((1 / above - 1) / len(trusted) + (1 / others_above - 1) / len(others))
+    return float(np.clip(ratio[np.argmin(ratio + error)], 0.01, 0.99)) if len(ratio) else 0.01
+
+
+def train(docs: DataFrame, labels: DataFrame, target: str = "quality", most_rows: int = TRAINING_ROWS) -> Network:
+    """Fit on documents that are not held out: those marked good are the trusted
+    texts, and all others, whatever their label, are the unlabelled ones.  Texts
+    marked bad are never used as such.
+
+    At most `most_rows` trusted and as many unlabelled documents are used, chosen
+    by a hash of the id.  Without trusted or unlabelled texts, every text scores
+    just above one half.
     """
     @F.pandas_udf("array<double>")
     def shape_of(texts: pd.Series) -> pd.Series:
         return pd.Series([shape(text) for text in texts])
 
-    rows = training_rows(docs, labels, target, TRAINING_ROWS)
-    trusted = rows.select(shape_of("text").alias("shape"), "label").toPandas()
-    chosen = docs.where(~held_out("doc_id")).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(TRAINING_ROWS)
+    rows = training_rows(docs, labels.where(F.col(target) == 1), target, most_rows)
+    trusted = rows.select(shape_of("text").alias("shape")).toPandas()
+    chosen = docs.where(~held_out("doc_id")).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(most_rows)
     others = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select(shape_of("text").alias("shape")).toPandas()
-    positive = trusted.loc[trusted["label"] == 1, "shape"]
-    if not len(positive) or not len(others):
+    if not len(trusted) or not len(others):
         width = len(SHAPE)
         return Network(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.full(1, 1e-6)])
-    prior = (len(positive) + PRIOR_MARGIN) / (len(trusted) + 2 * PRIOR_MARGIN)
-    return fit(np.stack(positive), np.stack(others["shape"]), prior)
+    positive, unlabelled = np.stack(trusted["shape"]), np.stack(others["shape"])
+    return fit(positive, unlabelled, class_prior(positive, unlabelled))
 
 
 def scorer(network: Network):
