@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from streamflat.session import prepare_session, work_path
@@ -23,6 +24,7 @@ def read_corpus(spark: SparkSession, base: str, name: str = "documents") -> Data
 def release_memory() -> None:
     """Hand freed memory back to the system, where the C library can: Python workers
     live on for later tasks, beside the executor's own memory."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

@@ -43,14 +43,19 @@ def features(text: str | None) -> np.ndarray:
 
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Weights (the last is the bias) by FTRL-proximal learning over the distinct
-    features of every text.
+    features of every text.  `texts` is used up.
 
     Features of fewer than MIN_TEXTS texts are left out: most n-grams are rare,
     and would only memorise single texts.  After EPOCHS, only the weights that
     L1 left above zero are refined."""
     size = 1 << HASH_BITS
-    shared = np.bincount(np.concatenate([*texts, [0]]).astype(np.int64), minlength=size) >= MIN_TEXTS
-    texts = [np.append(found[shared[found]], size).astype(np.int64) for found in texts]
+    held_by = np.zeros(size, np.int32)
+    for found in texts:
+        held_by[found] += 1
+    shared = held_by >= MIN_TEXTS
+    # Each text's features give way to the few shared ones at once, to save memory.
+    for i, found in enumerate(texts):
+        texts[i] = np.append(found[shared[found]], size).astype(np.int64)
     z, n = np.zeros(size + 1), np.zeros(size + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -72,15 +77,15 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return weights(slice(None))
 
 
-def lessons(docs: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+def lessons(docs: DataFrame, labels: DataFrame, target: str, most_rows: int) -> DataFrame:
     """The training rows in one partition, in an order that doesn't depend on the
     input's.  Documents are read and joined in parallel; only these rows move."""
-    rows = training_rows(docs, labels, target, TRAINING_ROWS).repartition(1)
+    rows = training_rows(docs, labels, target, most_rows).repartition(1)
     return rows.sortWithinPartitions("doc_id", "label", "text")
 
 
-def train(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> np.ndarray:
-    """Fit on at most TRAINING_ROWS labelled texts, in one task of their own.
+def train(docs: DataFrame, labels: DataFrame, target: str = "toxic", most_rows: int = TRAINING_ROWS) -> np.ndarray:
+    """Fit on at most `most_rows` labelled texts, in one task of their own.
 
     `labels` holds doc_id and the 0/1 `target`; rows with a null target are left
     out.  Returns the dense weights; without any labelled text, all are zero.
@@ -96,7 +101,7 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "toxic") -> np.ndarr
         at = np.flatnonzero(weights)
         yield pd.DataFrame({"feature": at, "weight": weights[at]})
 
-    learned = lessons(docs, labels, target).mapInPandas(run, "feature long, weight double").toPandas()
+    learned = lessons(docs, labels, target, most_rows).mapInPandas(run, "feature long, weight double").toPandas()
     weights = np.zeros((1 << HASH_BITS) + 1)
     weights[learned["feature"]] = learned["weight"]
     return weights
