@@ -117,7 +117,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     Where only good texts score high, the unlabelled texts above a threshold
     relate to the trusted ones above it as this share.  Each half of the texts is
     scored by a model fitted on the other; the threshold is the one where that ratio
-    and its standard error are least, so that thresholds with few texts above don't decide.
+    and its standard error are least, of those that at least half of the trusted texts reach.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 0.5
@@ -127,7 +127,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
                        for texts in (positive, unlabelled))
     above = 1 - np.arange(len(trusted)) / len(trusted)
     others_above = 1 - np.searchsorted(others, trusted) / len(others)
-    known = others_above > 0
+    known = (others_above > 0) & (above >= 0.5)
     above, others_above = above[known], others_above[known]
     ratio = others_above / above
     error = ratio * np.sqrt((1 / above - 1) / len(trusted) + (1 / others_above - 1) / len(others))
