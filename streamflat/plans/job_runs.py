@@ -64,6 +64,14 @@ def run_restart_chains(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def runs_by_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Every run that names a stream in its arguments: run, stream, start and workers."""
+    prepare_session(spark)
+    stream = J.string_field(F.try_parse_json(F.col("arguments")), "--STREAM_NAME")
+    runs = read_table(spark, base, JOB_RUNS).dropDuplicates(["job_run_id"])
+    return runs.select("job_run_id", stream.alias("stream"), "started_on", "number_of_workers").where(F.col("stream").isNotNull())
+
+
 def run_argument_audit(spark: SparkSession, base: str) -> DataFrame:
     """Each run's stream, batch window and event-type list, with flags for
     lists that route badly: repeats, padding, case variants, or no type."""

@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamflat.functions import json as J
+from streamflat.operators.asof import with_last_earlier
 from streamflat.operators.intervals import interval_join
 from streamflat.plans import metrics as M
+from streamflat.plans.job_runs import runs_by_stream
 from streamflat.session import prepare_session
 from streamflat.sources.tables import PRODUCER_LOGS, STREAM_PROGRESS_REPORTS, read_table
 
@@ -164,6 +166,27 @@ def sustained_rate(spark: SparkSession, base: str, max_lag_ms: int = MAX_HEALTHY
     return ramp_outcome(assessed)
 
 
+def sustained_rate_by_workers(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster sizes compared by the rates they sustain, in all and per worker.
+
+    A ramp tested the run of its stream that started last before it, or with it;
+    ramps without such a run are left out.  Ramps that sustained no rate count as
+    failed and don't lower the mean.
+    """
+    ramps = sustained_rate(spark, base).select(
+        "stream", F.unix_micros("started").alias("at"), F.struct(F.lit(1).alias("kind"), F.lit("").alias("id")).alias("tie"),
+        "sustained_rate", F.lit(None).cast("struct<workers:int>").alias("run"))
+    runs = runs_by_stream(spark, base).select(
+        "stream", F.unix_micros("started_on").alias("at"), F.struct(F.lit(0).alias("kind"), F.col("job_run_id").alias("id")).alias("tie"),
+        F.lit(None).cast("bigint").alias("sustained_rate"), F.struct(F.col("number_of_workers").cast("int").alias("workers")).alias("run"))
+    month = 30 * 24 * 3600 * 1_000_000
+    tested = with_last_earlier(ramps.unionByName(runs), "stream", "at", "tie", ["run"], month).where("tie.kind = 1 AND last_run IS NOT NULL")
+    sizes = tested.groupBy(F.col("last_run.workers").alias("workers")).agg(
+        F.count(F.lit(1)).alias("ramps"), F.count_if(F.col("sustained_rate").isNull()).alias("failed_ramps"),
+        F.max("sustained_rate").alias("best_rate"), F.avg("sustained_rate").alias("mean_rate"))
+    return sizes.withColumn("rate_per_worker", F.when(F.col("workers") != 0, F.col("mean_rate") / F.col("workers")))
+
+
 def ramp_outcome(assessed: DataFrame) -> DataFrame:
     """Reduce assessed steps to one row per ramp: step count, the rate of the last
     healthy step before the first unhealthy one, and the first unhealthy rate."""
@@ -246,9 +269,9 @@ def load_test_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole load-test report, one row per ramp step.
 
     Per step: offered rate, hosts, failed and unfinished blocks, interval,
-    records the stream received per second, the maximum consumer lag, the
-    job's average driver heap and CPU load while it ran, the engine's task
-    throughput in that interval, whether the step was healthy, and the ramp's
+    records the stream received per second, the maximum consumer lag, the average
+    driver heap and CPU load of the stream's own job, its task throughput in that
+    interval, whether the step was healthy, and the ramp's
     sustained rate.
     """
     from streamflat.plans.event_log import task_end_rows
@@ -265,20 +288,23 @@ def load_test_report(spark: SparkSession, base: str) -> DataFrame:
         F.max(F.when(F.col("metric_name") == M.ITERATOR_AGE, F.col("value"))).alias("max_lag_ms"),
         F.count(F.when(F.col("metric_name") == M.ITERATOR_AGE, 1)).alias("lag_samples"),
     )
+    # Job figures belong to the stream that the run's arguments name, task figures to
+    # the streams that the application reported on.
+    runs = runs_by_stream(spark, base).select("job_run_id", F.col("stream").alias("job_stream"))
     job_points = M.samples(spark, base).where((F.col("namespace") == "job") & F.col("value").isNotNull()).select(
-        F.lit("job").alias("_all"), "ts", "metric_name", "value"
-    )
-    windows = bounded.select("stream", "started", "step", "interval_start", "interval_end", F.lit("job").alias("_key"))
-    job_stats = interval_join(job_points, windows, "_all", "_key", "ts", "interval_start", "interval_end").groupBy(
+        M.dimension(M.JOB_KEY).alias("job_run_id"), "ts", "metric_name", "value"
+    ).join(runs, "job_run_id")
+    job_stats = interval_join(job_points, bounded, "job_stream", "stream", "ts", "interval_start", "interval_end").groupBy(
         "stream", "started", "step"
     ).agg(
         F.avg(F.when(F.col("metric_name") == "driver.jvm.heap.usage", F.col("value"))).alias("avg_driver_heap"),
         F.avg(F.when(F.col("metric_name") == "driver.system.cpuSystemLoad", F.col("value"))).alias("avg_driver_cpu"),
     )
+    apps = read_table(spark, base, STREAM_PROGRESS_REPORTS).select("app_id", F.col("stream_name").alias("job_stream")).distinct()
     tasks = task_end_rows(spark, base).where(F.col("finish_ts").isNotNull()).select(
-        F.lit("job").alias("_all"), "finish_ts", "records_read", "records_written"
-    )
-    task_stats = interval_join(tasks, windows, "_all", "_key", "finish_ts", "interval_start", "interval_end").groupBy(
+        "app_id", "finish_ts", "records_read", "records_written"
+    ).join(apps, "app_id")
+    task_stats = interval_join(tasks, bounded, "job_stream", "stream", "finish_ts", "interval_start", "interval_end").groupBy(
         "stream", "started", "step"
     ).agg(
         F.count(F.lit(1)).alias("tasks"),
@@ -421,3 +447,19 @@ FROM ledger l LEFT JOIN s ON s.sstream = l.stream AND epoch_us(s.ts) >= epoch_us
 WHERE l.end_ts IS NOT NULL
 GROUP BY l.host, l.stream, l.start_ts
 """
+
+SUSTAINED_RATE_BY_WORKERS_SQL = r"""
+WITH ramps AS (""" + SUSTAINED_RATE_SQL + r"""),
+runs AS (
+  SELECT DISTINCT job_run_id, started_on, number_of_workers, json_extract_string(arguments, '$."--STREAM_NAME"') AS stream
+  FROM job_runs WHERE json_type(arguments, '$."--STREAM_NAME"') = 'VARCHAR'
+),
+tested AS (
+  SELECT r.sustained_rate, j.number_of_workers AS workers
+  FROM ramps r JOIN runs j ON j.stream = r.stream AND j.started_on <= r.started
+  QUALIFY row_number() OVER (PARTITION BY r.stream, r.started ORDER BY j.started_on DESC, j.job_run_id DESC) = 1
+)
+SELECT workers, count(*) AS ramps, count(*) - count(sustained_rate) AS failed_ramps, max(sustained_rate) AS best_rate,
+  avg(sustained_rate) AS mean_rate, CASE WHEN workers <> 0 THEN avg(sustained_rate) / workers END AS rate_per_worker
+FROM tested GROUP BY workers
+"""
