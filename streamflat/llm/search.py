@@ -3,9 +3,9 @@
 Each task indexes a shard of the documents and runs every query on it; the best
 of all shards are merged.  Document frequencies and the mean length are counted
 over the whole corpus first, so scores don't depend on the shards.  Within a
-shard, postings of rarer words give a partial score, and blocks of documents
-keep the largest score that each frequent word can still add; documents that
-can't reach the k-th best with it are passed over.
+shard, one matrix product adds up the frequent words of many queries, and postings
+those of rarer words.  Documents that reach the k-th best within the product's
+rounding error are then scored exactly.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ K1, B = 1.2, 0.75
 BEST = 10
 SHARD_TEXTS = 20_000
 BLOCK = 64  # documents
-STEP = 12  # frequent words added between two looks at the bounds
-FREQUENT = 0.05  # share of a shard's documents that hold a frequent word
+QUERIES = 200  # that share a matrix product
+FREQUENT = 0.1  # share of a shard's documents that hold a frequent word
 QUERY_EVERY = 50
 
 
@@ -67,46 +67,52 @@ class Shard:
         self.terms, self.starts = np.unique(terms[by_term], return_index=True)
         self.starts = np.append(self.starts, len(terms))
         self.sizes = np.diff(self.starts)
-        self.docs, self.impacts = doc[by_term], impact[by_term]
+        # A posting's document and impact lie side by side: they are always read together.
+        self.postings = np.column_stack([doc[by_term], impact[by_term].view(np.int32)]).view(np.int64).ravel()
         frequent = np.flatnonzero(self.sizes > max(BLOCK, FREQUENT * len(ids)))
         blocks = -(-len(ids) // BLOCK)
         self.rows = np.full(len(self.terms), -1)
         self.rows[frequent] = np.arange(len(frequent))
         self.frequent = np.zeros((len(frequent), blocks * BLOCK), np.float32)
         for row, term in enumerate(frequent):
-            there = slice(self.starts[term], self.starts[term + 1])
-            self.frequent[row, self.docs[there]] = self.impacts[there]
-        self.most = self.frequent.reshape(len(frequent), blocks, BLOCK).max(axis=2)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the `best` documents that share a term with the
-        query; equal scores go to the smaller id."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        at, weights = at[known], weights[known].astype(np.float64)
-        dense = self.rows[at] >= 0
-        starts, sizes = self.starts[at[~dense]], self.sizes[at[~dense]]
-        posting = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        partial = np.bincount(self.docs[posting], np.repeat(weights[~dense], sizes) * self.impacts[posting], len(self.ids)).astype(np.float64)
-        rows, weights = self.rows[at[dense]], weights[dense]
-        order = np.argsort(-weights * self.most[rows].max(axis=1), kind="stable")
-        rows, weights = rows[order], weights[order]
-        # What the frequent words from each on can still add, by block.
-        rest = np.cumsum((weights[:, None] * self.most[rows])[::-1], axis=0)[::-1]
-        docs, sums = None, partial.copy()
-        for i in range(0, len(rows), STEP):
-            step = slice(i, i + STEP)
-            held = self.frequent[rows[step], :len(self.ids)] if docs is None else self.frequent[rows[step, None], docs]
-            sums += weights[step].astype(np.float32) @ held
-            bounds = sums + 1e-3
-            if i + STEP < len(rows):
-                bounds += rest[i + STEP][(np.arange(len(sums)) if docs is None else docs) // BLOCK]
-            if best < len(sums):
-                open_ = bounds >= np.partition(sums, -best)[-best]
-                docs, sums = np.flatnonzero(open_) if docs is None else docs[open_], sums[open_]
-        if docs is None:
-            reached = np.partition(sums, -best)[-best] if best < len(sums) else 0
-            docs = np.flatnonzero((sums > 0) & (sums >= reached))
+            docs, impacts = self._opened([self.postings[self.starts[term]:self.starts[term + 1]]])
+            self.frequent[row, docs] = impacts
+
+    @staticmethod
+    def _opened(postings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and impacts of several words' postings."""
+        both = np.concatenate(postings)
+        return both.view(np.int32)[::2], both.view(np.float32)[1::2]
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], best: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, its terms and their weights, the ids and scores of the
+        `best` documents that share a term with it; equal scores go to the smaller id."""
+        held, wide = [], np.zeros((len(queries), len(self.frequent)), np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            known = self.terms[at] == terms
+            at, weights = at[known], weights[known].astype(np.float64)
+            dense = self.rows[at] >= 0
+            rows = self.rows[at[dense]]
+            wide[i, rows] = weights[dense]
+            held.append((at[~dense], weights[~dense], rows, weights[dense]))
+        for sums, query in zip(wide @ self.frequent, held):
+            yield self._best(sums, *query, best)
+
+    def _best(self, sums: np.ndarray, rare: np.ndarray, rare_weights: np.ndarray, rows: np.ndarray, weights: np.ndarray,
+              best: int) -> tuple[np.ndarray, np.ndarray]:
+        partial = np.zeros(len(sums))
+        if len(rare):
+            docs, impacts = self._opened([self.postings[a:b] for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist())])
+            partial = np.bincount(docs, np.repeat(rare_weights, self.sizes[rare]) * impacts, len(sums))
+        sums = sums + partial
+        slack = 1e-3 + 4 * np.finfo(np.float32).eps * len(rows) * sums.max()
+        # The best documents of as many blocks are no better than the best of all.
+        most = sums.reshape(-1, BLOCK).max(axis=1)
+        docs = np.flatnonzero(sums >= np.partition(most, -best)[-best] - slack) if best < len(most) else np.arange(len(self.ids))
+        if best < len(docs):
+            docs = docs[sums[docs] >= np.partition(sums[docs], -best)[-best] - slack]
+        docs = docs[(docs < len(self.ids)) & (sums[docs] > 0)]
         scores = np.round(partial[docs] + (weights[:, None] * self.frequent[rows[:, None], docs]).sum(axis=0), 6)
         order = np.lexsort((self.ids[docs], -scores))[:best]
         order = order[scores[order] > 0]
@@ -161,14 +167,12 @@ def search(docs: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
         def found() -> Iterator[pd.DataFrame]:
             shard = Shard(ids, vectors, mean_length)
             store, path = fs.FileSystem.from_uri(folder)
-            for block in ds.dataset(path, filesystem=store, format="parquet").to_batches(batch_size=500):
-                rows = []
-                terms, weights = block.column("terms"), block.column("weights")
-                for i, query in enumerate(block.column("query_id").to_pylist()):
-                    docs_, scores = shard.search(terms[i].values.to_numpy(), weights[i].values.to_numpy(), best)
-                    rows.append(pd.DataFrame({"query_id": query, "doc_id": docs_, "score": scores}))
-                if rows:
-                    yield pd.concat(rows)
+            for block in ds.dataset(path, filesystem=store, format="parquet").to_batches(batch_size=QUERIES):
+                if block.num_rows:
+                    queries = [(terms.values.to_numpy(), weights.values.to_numpy()) for terms, weights in zip(block.column("terms"), block.column("weights"))]
+                    hits, scores = zip(*shard.search(queries, best))
+                    query_ids = block.column("query_id").to_pandas().repeat([len(found) for found in hits])
+                    yield pd.DataFrame({"query_id": query_ids.to_numpy(), "doc_id": np.concatenate(hits), "score": np.concatenate(scores)})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

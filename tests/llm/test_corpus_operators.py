@@ -295,6 +295,27 @@ def test_search_with_only_frequent_words_finds_the_right_documents(spark):
     assert ranked == {1000: [5, 20, 35, 50], 1001: [2, 8, 11, 14], 1002: []}
 
 
+def test_a_shard_answers_many_queries_at_once():
+    """Made-up word numbers, some in most documents; two documents are equal."""
+    random = np.random.default_rng(6)
+    vectors = [np.unique(random.zipf(1.3, random.integers(1, 80)) % 500, return_counts=True) for _ in range(300)]
+    vectors[200] = vectors[100]
+    shard = search.Shard(list(range(300)), vectors, 40.0)
+    queries = [(terms, 1 + 1 / (1.0 + terms)) for terms, _ in vectors[:150]] + [(np.array([900]), np.array([1.0]))]
+    found = list(shard.search(queries, 7))
+    assert len(found) == len(queries) and len(found[-1][0]) == 0
+
+    def score(query, vector):
+        weights, (terms, counts) = dict(zip(*query)), vector
+        norm = search.K1 * (1 - search.B + search.B * counts.sum() / 40)
+        return sum(weights.get(t, 0) * n * (search.K1 + 1) / (n + norm) for t, n in zip(terms, counts))
+
+    for query, (_, scores) in zip(queries, found):
+        best = sorted((score(query, vector) for vector in vectors), reverse=True)[:7]
+        assert scores == pytest.approx([s for s in best if s], abs=1e-4)
+    assert found[100][0][:2].tolist() == [100, 200]
+
+
 def test_archives_are_read_by_a_task_a_range(spark, tmp_path):
     pages = spark.createDataFrame([(i, "u", prose(i, 200)) for i in range(60)], "page_id long, url string, html string")
     archives = warc.write_archives(warc.with_revisits(pages), str(tmp_path / "warc"))
