@@ -77,7 +77,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return weights(slice(None))
 
 
-def lessons(docs: DataFrame, labels: DataFrame, target: str, most_rows: int) -> DataFrame:
+def lessons(docs: DataFrame, labels: DataFrame, target: str, most_rows: int = TRAINING_ROWS) -> DataFrame:
     """The training rows in one partition, in an order that doesn't depend on the
     input's.  Documents are read and joined in parallel; only these rows move."""
     rows = training_rows(docs, labels, target, most_rows).repartition(1)
