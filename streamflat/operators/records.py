@@ -83,7 +83,7 @@ def typed_records(
     column `decodable` says whether the payload was one.
     """
     kept = ["seq_no"] + [c for c in keep if c != "seq_no"]
-    projected = J.parsed_once(records, kept, {"doc": J.parse_document(F.col("payload"))})
+    projected = J.with_document(records, kept)
     extra = [FIELD_EXTRACTORS[name](F.col("doc")).alias(name) for name in fields]
     typed = projected.select(*kept, F.col("doc").isNotNull().alias("decodable"), *extra)
     return stream_records(typed)

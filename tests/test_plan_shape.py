@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from streamflat.functions import json as J
+from streamflat.operators.relational import json_scalars
 from streamflat.plans import telemetry
 from streamflat.session import prepare_session
 from streamflat.sources.catalog import telemetry_schemas
@@ -45,3 +47,32 @@ def test_dedupe_shuffle_carries_no_payload(spark):
     for line in plan.splitlines():
         if "Exchange" in line:
             assert "payload" not in line
+
+
+def test_each_payload_is_parsed_once(spark):
+    prepare_session(spark)
+    rows = spark.range(3).selectExpr("id AS seq_no", "'{\"a\": 1}' || id AS payload")
+    plan = plan_text(J.with_document(rows, ["seq_no"]).where(J.integer_field(F.col("doc"), "a") > 0))
+    assert plan.lower().count("parsejson") == 1, plan
+
+
+def evaluated(spark, run) -> int:
+    """How many rows `run` has made of the ten in the table that it is given."""
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def number(i):
+        made.add(1)
+        return i
+
+    run(spark.range(10, numPartitions=2).select(number("id").alias("id")))
+    return made.value
+
+
+def test_documents_are_made_once_to_list_their_scalars(spark):
+    def run(rows):
+        docs = rows.select("id", F.parse_json(F.format_string('{"a": [%d, {"b/c": "x"}]}', "id")).alias("doc"))
+        found = {tuple(r) for r in json_scalars(docs, "id").collect()}
+        assert found == {row for i in range(10) for row in [(i, "/a/0", str(i)), (i, "/a/1/b~1c", "x")]}
+
+    assert evaluated(spark, run) == 10
