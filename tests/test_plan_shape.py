@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from streamflat.functions import json as J
 from streamflat.operators.relational import json_scalars
 from streamflat.plans import telemetry
+from streamflat.plans.pipelines import record_stream
 from streamflat.session import prepare_session
 from streamflat.sources.catalog import telemetry_schemas
 from streamflat.sources.tables import read_table
 from streamflat.streaming.flatten import flatten_records
+from streamflat.streaming.jobs import archive_hourly
 from tests.conftest import data_dir
 
 
@@ -76,3 +78,12 @@ def test_documents_are_made_once_to_list_their_scalars(spark):
         assert found == {row for i in range(10) for row in [(i, "/a/0", str(i)), (i, "/a/1/b~1c", "x")]}
 
     assert evaluated(spark, run) == 10
+
+
+def test_a_micro_batch_takes_files_for_all_cores(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id AS seq_no", "'s' AS stream_name", "'h' AS shard_id", "'p' AS partition_key",
+                                      "timestamp '2026-03-01' AS arrival_ts", "'{}' AS payload")
+    rows.repartition(6).write.parquet(f"{tmp_path}/telemetry_records.parquet")
+    query = archive_hourly(record_stream(spark, str(tmp_path)), f"{tmp_path}/out", f"{tmp_path}/cp")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
