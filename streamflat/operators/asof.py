@@ -17,8 +17,9 @@ def with_last_earlier(events: DataFrame, key: str, ts_ms: str, tie: str, values:
     among the key's earlier rows, however old; null without any.
 
     Rows are ordered by `ts_ms` (an integer), then `tie`.  Make a value a struct to
-    take several fields, some of them null, from the same row."""
-    events = events.withColumn("_chunk", F.expr(f"`{ts_ms}` div {chunk_ms}"))
+    take several fields, some of them null, from the same row.  The events are
+    checkpointed: both the chunks and their summary are made from them."""
+    events = events.withColumn("_chunk", F.expr(f"`{ts_ms}` div {chunk_ms}")).checkpoint()
     newest = [F.max(F.when(F.col(v).isNotNull(), F.struct(ts_ms, tie, v))).getField(v).alias(f"_{v}") for v in values]
     earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = events.groupBy(key, "_chunk").agg(*newest).select(key, "_chunk", *[F.last(f"_{v}", True).over(earlier_chunks).alias(f"_{v}") for v in values])

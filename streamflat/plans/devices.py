@@ -48,8 +48,8 @@ def viewings(events: DataFrame) -> DataFrame:
 
     A record belongs to the last start up to it, unless an end lies between them.
     Producer retries (the same event id) count once, as the first record."""
-    first = events.where("eventid IS NOT NULL").groupBy("eventid").agg(F.min("seq_no").alias("seq_no")).select("seq_no")
-    once = events.where("eventid IS NULL").unionByName(events.where("eventid IS NOT NULL").join(first, "seq_no", "left_semi"))
+    record = F.struct("seq_no", "udid", "timestamp", "eventtype", "action", "mediaid")
+    once = events.groupBy("eventid", F.when(F.col("eventid").isNull(), F.col("seq_no")).alias("alone")).agg(F.min(record).alias("first")).select("first.*")
     played = once.where(IN_ORDER).where("eventtype = 'playback'")
     place = F.struct("timestamp", "seq_no")
     marked = played.select("seq_no", "udid", "timestamp", "action",

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from streamflat.functions import json as J
+from streamflat.operators.asof import with_last_earlier
 from streamflat.operators.relational import json_scalars
 from streamflat.plans import telemetry
 from streamflat.plans.pipelines import record_stream
@@ -80,6 +81,14 @@ def test_documents_are_made_once_to_list_their_scalars(spark):
     assert evaluated(spark, run) == 10
 
 
+def test_events_are_made_once_to_find_earlier_values(spark):
+    def run(rows):
+        events = rows.selectExpr("'k' AS key", "id AS at", "id AS tie", "id AS value")
+        assert {(r.at, r.last_value) for r in with_last_earlier(events, "key", "at", "tie", ["value"], 3).collect()} == {(i, i - 1 if i else None) for i in range(10)}
+
+    assert evaluated(spark, run) == 10
+
+
 def test_a_micro_batch_takes_files_for_all_cores(spark, tmp_path):
     rows = spark.range(60).selectExpr("id AS seq_no", "'s' AS stream_name", "'h' AS shard_id", "'p' AS partition_key",
                                       "timestamp '2026-03-01' AS arrival_ts", "'{}' AS payload")
