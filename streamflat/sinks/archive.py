@@ -41,8 +41,10 @@ def compact(archive: DataFrame, folder: list[str], path: str, fmt: str = "json",
     gets one file for every `file_bytes` that its files hold together.  The old
     archive isn't touched: readers change over once this has succeeded, and never see
     half of it.  A large folder is written by as many tasks as it gets files.
+    Files are compressed; one holds about `file_bytes` before that, so that none
+    takes a reader long though it can't be split.
     """
     planned = folder_files(archive, folder).select(*[F.col(name).alias(f"_{name}") for name in folder], F.ceil(F.col("bytes") / file_bytes).alias("_files"))
     dealt = (archive.join(planned, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in folder])
              .select(*archive.columns, F.pmod(F.xxhash64(*archive.columns), "_files").alias("_file")))
-    dealt.repartition(*folder, "_file").drop("_file").write.partitionBy(*folder).format(fmt).save(path)
+    dealt.repartition(*folder, "_file").drop("_file").write.partitionBy(*folder).option("compression", "gzip").format(fmt).save(path)

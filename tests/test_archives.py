@@ -64,6 +64,17 @@ def test_compaction_keeps_every_record_in_few_files(spark, file_bytes):
     assert (max(found.values()) == 1) == (file_bytes == archive.FILE_BYTES)
 
 
+def test_compaction_writes_far_less_than_it_reads(spark):
+    work = work_path(spark, "compressed")
+    hourly(spark, [i % 3 for i in range(600)], "some text " * 20).withColumn("kind", F.col("id") % 2).write.partitionBy("kind").json(f"{work}/old")
+    old = spark.read.json(f"{work}/old")
+    archive.compact(old, ["kind"], f"{work}/new")
+    new = spark.read.schema(old.schema).json(f"{work}/new")
+    assert sorted(map(tuple, new.collect())) == sorted(map(tuple, old.collect()))
+    before, after = (sum(r.bytes for r in archive.folder_files(df, ["kind"]).collect()) for df in (old, new))
+    assert after < before / 3
+
+
 def test_a_job_starts_at_the_latest_position_and_keeps_it(spark):
     prepare_session(spark)
     base, work = data_dir("sf0.001"), work_path(spark, "latest")
