@@ -16,6 +16,7 @@ A file holds, with all numbers little-endian:
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,6 +41,9 @@ BLOCK_TOKENS = 1 << 20  # a block ends with the document that reaches this
 FILE_TOKENS = 1 << 24
 END_OF_DOCUMENT = 1
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# Words of Latin, Greek, Cyrillic, Hebrew, Arabic and Korean letters that stay single letters when normalised and lower-cased.
+LETTERS = re.compile("^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0388-\u038a\u038e-\u03a1\u03a3-\u03f5"
+                     "\u0400-\u0481\u048a-\u052f\u05d0-\u05ea\u0620-\u064a\uac00-\ud7a3]+$")
 
 # Lengths of the four ranks that each control byte describes, and the bits of a rank of each length.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -49,8 +54,8 @@ class WordEncoder(dict):
     """Encodes texts with a vocabulary that drops white space and case, encodes letters
     apart from the punctuation behind them, and marks where a part ends.
 
-    As a dict, it caches the packed ids of words, which don't depend on the words
-    around them, and of their letters and punctuation.
+    As a dict, it caches the packed ids of parts: the letters of words, their
+    punctuation, and whole words of any other form.  None depends on what stands around it.
     """
 
     def __init__(self, vocabulary: bytes, id_type: str):
@@ -62,34 +67,36 @@ class WordEncoder(dict):
     def library_ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, self.id_type) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words into the cache, those of letters and punctuation by these parts."""
-        parted, letters, others = [], set(), set()
-        for word in words:
-            start = word.rstrip(PUNCTUATION)
-            lower = start.lower()
-            if lower.isalpha() and "Σ" not in start:  # whose small form depends on its place in the word
-                tail = word[len(start):]
-                parted.append((word, lower, tail))
-                letters.add(lower)
-                others.add(tail)
-            else:
-                others.add(word)
+    def learn(self, parts: list[str]) -> None:
+        """Encode parts into the cache."""
         # The library is faster on one long text than on many short ones.
-        new = list(letters - self.keys())
-        ids, = self.library_ids([" ".join(new)])
+        letters = [part for part in parts if LETTERS.match(part)]
+        ids, = self.library_ids([" ".join(letters)])
         content, cuts = ids.tobytes(), [0, *((np.flatnonzero(self.ends_part[ids]) + 1) * self.id_type.itemsize).tolist()]
-        self.update((part, content[a:b]) for part, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
-        new = list(others - self.keys())
-        self.update((word, ids.tobytes()) for word, ids in zip(new, self.library_ids(new)))
-        self.update((word, self[start] + self[tail]) for word, start, tail in parted)
+        self.update((part, content[a:b]) for part, a, b in zip(letters, cuts[:-1], cuts[1:], strict=True))
+        others = [part for part in parts if part not in self]
+        self.update((part, ids.tobytes()) for part, ids in zip(others, self.library_ids(others)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        needed = {word for words in split for word in words}
+        """Packed token ids of every text.  Arrow splits the texts and finds the
+        distinct parts, so that Python handles each of them once."""
+        split = pc.split_pattern(pc.replace_substring(pa.array([text or "" for text in texts], pa.string()), "\n", " "), " ")
+        words = split.values
+        letters = pc.ascii_rtrim(words, PUNCTUATION)
+        parted = pc.match_substring_regex(letters, LETTERS.pattern)
+        words = pc.if_else(parted, pc.ascii_lower(words), words)
+        # Every word is two parts: letters and punctuation, or all of it and nothing.
+        starts = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1]
+        cuts = np.repeat(starts, 2)[:-1]
+        cuts[1::2] += pc.binary_length(pc.if_else(parted, letters, words)).to_numpy()
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2]).dictionary_encode()
+        needed = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         make_room(self, needed)
-        self.learn(needed - self.keys())
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        self.learn([part for part in needed if part not in self])
+        ids = pa.array(map(self.__getitem__, needed), pa.binary()).take(parts.indices)
+        _, ends, content = ids.buffers()
+        ends = np.frombuffer(ends, np.int32)[2 * split.offsets.to_numpy()].tolist()
+        return [content[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)

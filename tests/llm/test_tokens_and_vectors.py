@@ -34,6 +34,27 @@ def test_words_encoded_together_equal_the_library():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(words)] == [e.ids for e in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counting(token_files.WordEncoder):
+        lookups = 0
+
+        def __getitem__(self, part):
+            self.lookups += 1
+            return super().__getitem__(part)
+
+    encoder = Counting(open(vocabulary("word_bpe_49k.json"), "rb").read(), "<u4")
+    texts = ["The cat, the dog. " * 500, "THE dog\n" * 500]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [ids.tolist() for ids in encoder.library_ids(texts)]
+    assert encoder.lookups <= 10
+
+
+def test_every_letter_before_punctuation_equals_the_library():
+    """Among them are letters that the library takes apart, such as U+0958 and U+FB1D."""
+    encoder = token_files.encoder_of(open(vocabulary("word_bpe_49k.json"), "rb").read(), "<u4")
+    words = [f"a{letter}!" for letter in map(chr, range(0x10000)) if letter.isalpha()]
+    assert encoder.encode(words) == [ids.tobytes() for ids in encoder.library_ids(words)]
+
+
 def test_ranks_of_every_length_survive():
     edges = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], np.uint32)
     for n in range(1, 40):
